@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from rosterlens.functions.text import fold
+from rosterlens.session import checkpoint_root
 
 SORT_NAMES = ("Joined", "Email", "DisplayName", "UserName", "Priority", "Modified")
 _BY_FOLDED = {name.lower(): name for name in SORT_NAMES}
@@ -133,6 +134,7 @@ def page(
 
 def _checkpointed(df: DataFrame) -> DataFrame:
     """Freeze ``df`` in the session's checkpoint directory (reliable storage)."""
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -2,14 +2,16 @@
 
 ``configure`` only fills settings the cluster has not set: adaptive query
 execution (runtime join re-planning, partition coalescing and skew-join
-splitting), a broadcast threshold for the fixed-size catalogues, and UTC for
-the zone-less timestamps.  The checkpoint directory is always the one the
+splitting) and UTC for the zone-less timestamps.  The checkpoint directory is always the one the
 cluster names in ``spark.checkpoint.dir``; ``checkpoint_root`` fails clearly
-when neither that setting nor an explicit directory exists.
+on a cluster when neither that setting nor an explicit directory exists, and
+only a local session gets a scratch folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -37,6 +39,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own
+        # scratch folder serves as the checkpoint directory.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="rosterlens-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "no checkpoint directory: set spark.checkpoint.dir to a shared folder"
     )
