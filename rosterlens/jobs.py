@@ -259,7 +259,7 @@ def search_by_hit_count(spark: SparkSession, root: str) -> DataFrame:
 def get_users(spark: SparkSession, root: str) -> DataFrame:
     return dirs.get_users(
         _directory(spark, root), portal_id=PORTAL, sort="Email", ascending=False,
-        page_index=1, page_size=10, term="  loa%", is_deleted=False,
+        page_index=1, page_size=5, term="loa%", is_deleted=False,
     )
 
 

@@ -1,0 +1,2 @@
+-- needs: profile_views
+SELECT data_type_id, type_name, control_name FROM data_types

@@ -1,0 +1,6 @@
+-- needs: profile_views
+SELECT up.user_id, up.definition_id, up.last_updated_on AS value_updated_on
+FROM user_profile up
+JOIN property_definitions pd ON pd.definition_id = up.definition_id
+JOIN data_types dt ON dt.data_type_id = pd.data_type_id
+WHERE pd.last_modified_on IS NULL AND up.last_updated_on IS NOT NULL

@@ -1,0 +1,5 @@
+-- needs: profile_views
+SELECT pd.definition_id, pd.portal_id, pd.property_name, pd.data_type_id,
+       dt.type_name, dt.control_name, pd.visible, pd.deleted
+FROM property_definitions pd
+LEFT JOIN data_types dt ON dt.data_type_id = pd.data_type_id

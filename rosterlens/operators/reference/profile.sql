@@ -1,0 +1,4 @@
+-- needs: profile_views
+SELECT user_id, portal_id, property_name, property_value, visibility, extended_visibility,
+       deleted, data_type_id, type_name, last_updated_on, definition_id
+FROM profile

@@ -1,0 +1,5 @@
+-- needs: profile_views
+SELECT user_id, portal_id, property_name, property_value, property_text, property_key,
+       visibility, extended_visibility, deleted, data_type_id, type_name, definition_id,
+       last_updated_on
+FROM profile_base

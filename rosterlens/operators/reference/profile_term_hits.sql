@@ -1,0 +1,8 @@
+-- needs: profile_views
+-- Profile hits of the term 'a%' in portal 0.
+SELECT user_id, definition_id, min(property_name) AS property_name
+FROM profile
+WHERE portal_id = 0
+  AND rtrim(property_value) <> ''
+  AND lower(property_value) LIKE 'a%'
+GROUP BY user_id, definition_id

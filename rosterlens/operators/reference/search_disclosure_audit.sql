@@ -1,0 +1,10 @@
+-- needs: profile_views
+-- Hits of '%a%' in portal 0 from hidden or deleted properties.
+WITH hits AS (
+  SELECT DISTINCT user_id, definition_id, property_name
+  FROM profile
+  WHERE portal_id = 0 AND rtrim(property_value) <> '' AND lower(property_value) LIKE '%a%'
+)
+SELECT h.user_id, h.definition_id, h.property_name, pd.deleted, pd.visible
+FROM hits h JOIN property_definitions pd ON pd.definition_id = h.definition_id
+WHERE pd.deleted = true OR pd.visible = false OR pd.visible IS NULL

@@ -1,0 +1,7 @@
+-- needs: profile_views
+-- Ordinary users a superuser search for 'a%' in portal 0 returns.
+SELECT u.user_id, u.username, count(DISTINCT p.definition_id) AS profile_hits
+FROM users u JOIN profile p ON p.user_id = u.user_id
+WHERE NOT u.is_superuser
+  AND p.portal_id = 0 AND rtrim(p.property_value) <> '' AND lower(p.property_value) LIKE 'a%'
+GROUP BY u.user_id, u.username

@@ -1,0 +1,21 @@
+-- needs: profile_views
+-- Every user the term 'a%' matches anywhere.
+WITH hits AS (
+  SELECT user_id, count(DISTINCT definition_id) AS profile_hits
+  FROM profile
+  WHERE rtrim(property_value) <> '' AND lower(property_value) LIKE 'a%'
+  GROUP BY user_id
+),
+scored AS (
+  SELECT u.user_id,
+         coalesce(lower(u.username) LIKE 'a%', false) AS username_hit,
+         coalesce(lower(u.display_name) LIKE 'a%', false) AS display_name_hit,
+         coalesce(lower(u.email) LIKE 'a%', false) AS email_hit,
+         coalesce(rtrim(u.first_name) <> '' AND lower(u.first_name) LIKE 'a%', false) AS first_name_hit,
+         coalesce(rtrim(u.last_name) <> '' AND lower(u.last_name) LIKE 'a%', false) AS last_name_hit,
+         CAST(coalesce(h.profile_hits, 0) AS BIGINT) AS profile_hits
+  FROM users u LEFT JOIN hits h ON h.user_id = u.user_id
+)
+SELECT * FROM scored
+WHERE username_hit OR display_name_hit OR email_hit OR first_name_hit OR last_name_hit
+   OR profile_hits > 0

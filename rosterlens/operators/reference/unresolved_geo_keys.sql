@@ -1,0 +1,6 @@
+-- needs: profile_views
+SELECT b.user_id, b.definition_id, b.property_key, b.property_value
+FROM profile_base b
+WHERE lower(rtrim(b.type_name)) IN ('region', 'country')
+  AND (b.property_key IS NULL
+       OR NOT EXISTS (SELECT 1 FROM lists l WHERE l.entry_id = b.property_key))

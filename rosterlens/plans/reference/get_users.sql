@@ -1,0 +1,23 @@
+-- needs: profile_views
+-- Directory search: portal 0, term 'loa%', undeleted, by email descending,
+-- second page of five.
+WITH matched AS (
+  SELECT user_id FROM users WHERE lower(username) LIKE 'loa%'
+  UNION SELECT user_id FROM users WHERE lower(display_name) LIKE 'loa%'
+  UNION SELECT user_id FROM users WHERE lower(email) LIKE 'loa%'
+  UNION SELECT user_id FROM users WHERE rtrim(first_name) <> '' AND lower(first_name) LIKE 'loa%'
+  UNION SELECT user_id FROM users WHERE rtrim(last_name) <> '' AND lower(last_name) LIKE 'loa%'
+  UNION SELECT user_id FROM profile WHERE portal_id = 0 AND rtrim(property_value) <> '' AND lower(property_value) LIKE 'loa%'
+),
+found AS (
+  SELECT DISTINCT u.user_id, u.username, u.display_name, u.email, u.created_on,
+         m.is_deleted, m.authorised, u.is_superuser
+  FROM matched x JOIN users u ON u.user_id = x.user_id
+  JOIN user_portals m ON m.user_id = u.user_id
+  WHERE m.portal_id = 0 AND m.is_deleted = false AND u.is_deleted = false
+)
+SELECT user_id, username, display_name, email, created_on, is_deleted, authorised, is_superuser, count(*) OVER () AS total_count
+FROM found
+ORDER BY lower(rtrim(email)) DESC NULLS LAST, user_id, is_deleted NULLS FIRST,
+         authorised NULLS FIRST
+LIMIT 5 OFFSET 5

@@ -1,0 +1,21 @@
+-- needs: profile_views
+-- Members of every portal matching 'a%' in any portal's values, by username.
+WITH matched AS (
+  SELECT user_id FROM users WHERE lower(username) LIKE 'a%'
+  UNION SELECT user_id FROM users WHERE lower(display_name) LIKE 'a%'
+  UNION SELECT user_id FROM users WHERE lower(email) LIKE 'a%'
+  UNION SELECT user_id FROM users WHERE rtrim(first_name) <> '' AND lower(first_name) LIKE 'a%'
+  UNION SELECT user_id FROM users WHERE rtrim(last_name) <> '' AND lower(last_name) LIKE 'a%'
+  UNION SELECT user_id FROM profile WHERE rtrim(property_value) <> '' AND lower(property_value) LIKE 'a%'
+),
+found AS (
+  SELECT DISTINCT u.user_id, u.username, u.display_name, u.email, u.created_on,
+         m.is_deleted, m.authorised, u.is_superuser, m.portal_id
+  FROM matched x JOIN users u ON u.user_id = x.user_id
+  JOIN user_portals m ON m.user_id = u.user_id
+)
+SELECT user_id, username, display_name, email, created_on, is_deleted, authorised, is_superuser, count(*) OVER () AS total_count, portal_id
+FROM found
+ORDER BY lower(rtrim(username)) ASC NULLS FIRST, user_id, portal_id, is_deleted NULLS FIRST,
+         authorised NULLS FIRST
+LIMIT 10

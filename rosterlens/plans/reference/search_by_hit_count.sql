@@ -1,0 +1,28 @@
+-- needs: profile_views
+-- Members of portal 0 matching '%a%', most hits first.
+WITH hits AS (
+  SELECT user_id, count(DISTINCT definition_id) AS n
+  FROM profile
+  WHERE portal_id = 0 AND rtrim(property_value) <> '' AND lower(property_value) LIKE '%a%'
+  GROUP BY user_id
+),
+scored AS (
+  SELECT u.*,
+         CAST(coalesce(lower(u.username) LIKE '%a%', false) AS BIGINT)
+         + CAST(coalesce(lower(u.display_name) LIKE '%a%', false) AS BIGINT)
+         + CAST(coalesce(lower(u.email) LIKE '%a%', false) AS BIGINT)
+         + CAST(coalesce(rtrim(u.first_name) <> '' AND lower(u.first_name) LIKE '%a%', false) AS BIGINT)
+         + CAST(coalesce(rtrim(u.last_name) <> '' AND lower(u.last_name) LIKE '%a%', false) AS BIGINT)
+         + coalesce(h.n, 0) AS hit_count
+  FROM users u LEFT JOIN hits h ON h.user_id = u.user_id
+),
+found AS (
+  SELECT DISTINCT s.user_id, s.username, s.display_name, s.email, s.created_on,
+         m.is_deleted, m.authorised, s.is_superuser, s.hit_count
+  FROM scored s JOIN user_portals m ON m.user_id = s.user_id
+  WHERE m.portal_id = 0 AND s.hit_count > 0
+)
+SELECT user_id, username, display_name, email, created_on, is_deleted, authorised, is_superuser, count(*) OVER () AS total_count, CAST(hit_count AS BIGINT) AS hit_count
+FROM found
+ORDER BY hit_count DESC NULLS LAST, user_id, is_deleted NULLS FIRST, authorised NULLS FIRST
+LIMIT 10

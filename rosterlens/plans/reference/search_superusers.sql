@@ -1,0 +1,15 @@
+-- needs: profile_views
+-- Superuser search for 'a%' in portal 0 by user id, first page of ten.
+WITH matched AS (
+  SELECT user_id FROM users WHERE lower(username) LIKE 'a%' AND is_superuser
+  UNION SELECT user_id FROM users WHERE lower(display_name) LIKE 'a%' AND is_superuser
+  UNION SELECT user_id FROM users WHERE lower(email) LIKE 'a%' AND is_superuser
+  UNION SELECT user_id FROM users WHERE rtrim(first_name) <> '' AND lower(first_name) LIKE 'a%' AND is_superuser
+  UNION SELECT user_id FROM users WHERE rtrim(last_name) <> '' AND lower(last_name) LIKE 'a%' AND is_superuser
+  UNION SELECT user_id FROM profile WHERE portal_id = 0 AND rtrim(property_value) <> '' AND lower(property_value) LIKE 'a%'
+)
+SELECT u.user_id, u.username, u.display_name, u.email, u.created_on, u.is_deleted,
+       true AS authorised, u.is_superuser, count(*) OVER () AS total_count
+FROM users u JOIN matched x ON x.user_id = u.user_id
+ORDER BY u.user_id ASC
+LIMIT 10

@@ -1,0 +1,17 @@
+-- needs: profile_views
+-- Rows of portal 0's authorised, undeleted search for 'b%'.
+WITH matched AS (
+  SELECT user_id FROM users WHERE lower(username) LIKE 'b%'
+  UNION SELECT user_id FROM users WHERE lower(display_name) LIKE 'b%'
+  UNION SELECT user_id FROM users WHERE lower(email) LIKE 'b%'
+  UNION SELECT user_id FROM users WHERE rtrim(first_name) <> '' AND lower(first_name) LIKE 'b%'
+  UNION SELECT user_id FROM users WHERE rtrim(last_name) <> '' AND lower(last_name) LIKE 'b%'
+  UNION SELECT user_id FROM profile WHERE portal_id = 0 AND rtrim(property_value) <> '' AND lower(property_value) LIKE 'b%'
+)
+SELECT count(*) AS total_count FROM (
+  SELECT DISTINCT u.user_id, m.is_deleted, m.authorised
+  FROM matched x JOIN users u ON u.user_id = x.user_id
+  JOIN user_portals m ON m.user_id = u.user_id
+  WHERE m.portal_id = 0 AND m.authorised = true AND m.is_deleted = false
+    AND u.is_deleted = false
+) t

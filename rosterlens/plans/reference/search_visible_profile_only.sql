@@ -1,0 +1,22 @@
+-- needs: profile_views
+-- Members of portal 0 matching 'a%', profile values of visible, undeleted
+-- properties only, by user id.
+WITH matched AS (
+  SELECT user_id FROM users WHERE lower(username) LIKE 'a%'
+  UNION SELECT user_id FROM users WHERE lower(display_name) LIKE 'a%'
+  UNION SELECT user_id FROM users WHERE lower(email) LIKE 'a%'
+  UNION SELECT user_id FROM users WHERE rtrim(first_name) <> '' AND lower(first_name) LIKE 'a%'
+  UNION SELECT user_id FROM users WHERE rtrim(last_name) <> '' AND lower(last_name) LIKE 'a%'
+  UNION SELECT p.user_id FROM profile p JOIN property_definitions d ON d.definition_id = p.definition_id WHERE d.visible = true AND d.deleted = false AND p. portal_id = 0 AND rtrim(property_value) <> '' AND lower(property_value) LIKE 'a%'
+),
+found AS (
+  SELECT DISTINCT u.user_id, u.username, u.display_name, u.email, u.created_on,
+         m.is_deleted, m.authorised, u.is_superuser
+  FROM matched x JOIN users u ON u.user_id = x.user_id
+  JOIN user_portals m ON m.user_id = u.user_id
+  WHERE m.portal_id = 0
+)
+SELECT user_id, username, display_name, email, created_on, is_deleted, authorised, is_superuser, count(*) OVER () AS total_count
+FROM found
+ORDER BY user_id ASC, is_deleted NULLS FIRST, authorised NULLS FIRST
+LIMIT 10

@@ -295,6 +295,11 @@ def _memberships(directory: Directory) -> DataFrame:
     )
 
 
+def _superusers_ok(sig_flag: str) -> Column:
+    """Superusers are dropped only when the argument is exactly false."""
+    return F.coalesce(F.col(sig_flag) != F.lit(False), F.lit(True)) | ~F.col("is_superuser")
+
+
 def _user_flag_ok(sig_flag: str, row_flag: str) -> Column:
     return F.col(sig_flag).isNull() | (F.col(row_flag) == F.col(sig_flag))
 
@@ -330,7 +335,7 @@ def list_portal_rows(directory: Directory, sigs: DataFrame) -> DataFrame:
     joined = s.join(members, ["member_portal", "auth_code", "del_code"]).join(
         _users(directory), "user_id"
     )
-    keep = ~(F.col("superusers") == F.lit(False)) | ~F.col("is_superuser")
+    keep = _superusers_ok("superusers")
     return joined.where(keep).select(
         "sig_id", *SIG_ORDER, *OUT_USER,
         F.col("member_deleted").alias("is_deleted"),
@@ -392,7 +397,7 @@ def search_portal_rows(directory, sigs, account_hits, profile_hits) -> DataFrame
         _user_flag_ok("arg_deleted", "user_deleted")
         & _user_flag_ok("arg_deleted", "member_deleted")
         & _user_flag_ok("arg_authorised", "member_authorised")
-        & (~(F.col("arg_superusers") == F.lit(False)) | ~F.col("is_superuser"))
+        & _superusers_ok("arg_superusers")
     )
     return joined.where(keep).select(
         "sig_id", *SIG_ORDER, *OUT_USER,

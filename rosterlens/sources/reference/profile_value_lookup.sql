@@ -1,0 +1,3 @@
+-- needs: profile_views
+SELECT DISTINCT portal_id, lower(property_value) AS value_key, property_value, definition_id, user_id
+FROM profile WHERE rtrim(property_value) <> ''
