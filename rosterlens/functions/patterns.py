@@ -212,14 +212,50 @@ def index_keys(folded_term: str) -> tuple[str, list[str]]:
     return "all", [""]
 
 
+def shape(folded_term: str) -> tuple[str, str | None]:
+    """A simple form of the term, when it has one, and its literal.
+
+    ``exact``, ``prefix``, ``suffix``, ``contains`` and ``any`` are tested
+    with string functions; everything else (``_``, classes, several literal
+    runs) is ``regex``.
+    """
+    tokens = _tokens(folded_term)
+    if tokens is None:
+        return "regex", None
+    kinds = "".join("%" if k == "%" else ("l" if k == "lit" else "?") for k, _ in tokens)
+    literal = "".join(v for k, v in tokens if k == "lit")
+    if "?" in kinds:
+        return "regex", None
+    if kinds == "":
+        return "exact", ""
+    if "%" not in kinds:
+        return "exact", literal
+    if set(kinds) == {"%"}:
+        return "any", None
+    core = kinds.strip("%")
+    if "%" in core:
+        return "regex", None
+    starts, ends = kinds.startswith("%"), kinds.endswith("%")
+    if starts and ends:
+        return "contains", literal
+    return ("suffix" if starts else "prefix"), literal
+
+
 def describe(term: str | None) -> dict:
     """Everything the batch job needs about one raw term (for a helper UDF)."""
     norm = normalise_term(term)
     if norm is None:
-        return {"regex": None, "family": None, "keys": None}
+        return {"regex": None, "family": None, "keys": None, "shape": None, "literal": None}
     folded = norm.lower()
     family, keys = index_keys(folded)
-    return {"regex": pattern_regex(folded), "family": family, "keys": keys}
+    form, literal = shape(folded)
+    return {
+        "regex": pattern_regex(folded),
+        "family": family,
+        "keys": keys,
+        "shape": form,
+        "literal": literal,
+    }
 
 
 def matches(term: str, value: str | None) -> bool:

@@ -38,7 +38,7 @@ from rosterlens.functions import patterns
 from rosterlens.functions.text import fold, non_blank
 from rosterlens.operators.ordering import number_rows
 from rosterlens.plans.directory import PAGE_COLUMNS, resolved_profile
-from rosterlens.session import checkpoint_root
+from rosterlens.session import checkpoint_root, ship_package
 from rosterlens.sources.tables import Directory
 
 SORT_CANON = ["Joined", "Email", "DisplayName", "UserName", "Priority", "Modified"]
@@ -168,6 +168,8 @@ TERM_DESCRIPTION = T.StructType(
         T.StructField("regex", T.StringType()),
         T.StructField("family", T.StringType()),
         T.StructField("keys", T.ArrayType(T.StringType())),
+        T.StructField("shape", T.StringType()),
+        T.StructField("literal", T.StringType()),
     ]
 )
 
@@ -176,15 +178,18 @@ TERM_DESCRIPTION = T.StructType(
 def describe_terms(terms: pd.Series) -> pd.DataFrame:
     """Regex and index keys of each distinct term (a small helper)."""
     rows = [patterns.describe(t) for t in terms]
-    return pd.DataFrame(rows, columns=["regex", "family", "keys"])
+    return pd.DataFrame(rows, columns=["regex", "family", "keys", "shape", "literal"])
 
 
 def term_keys(terms: DataFrame) -> DataFrame:
     """(term, regex, family, key) for every distinct term."""
+    ship_package(terms.sparkSession)
     described = terms.select("term", describe_terms(F.col("term")).alias("d"))
     return described.select(
         "term",
         F.col("d.regex").alias("regex"),
+        F.col("d.shape").alias("shape"),
+        F.col("d.literal").alias("literal"),
         F.col("d.family").alias("family"),
         F.explode("d.keys").alias("key"),
     )
@@ -217,12 +222,26 @@ def keyed_values(values: DataFrame, families: list[str]) -> DataFrame:
     ).drop("k")
 
 
+# Simple term shapes use string functions (no per-row regex compilation);
+# CASE evaluates only the branch a row needs.
+FITS_SQL = (
+    """CASE shape
+         WHEN 'exact' THEN v = literal
+         WHEN 'prefix' THEN startswith(v, literal)
+         WHEN 'suffix' THEN endswith(v, literal)
+         WHEN 'contains' THEN contains(v, literal)
+         WHEN 'any' THEN true
+         ELSE v RLIKE regex
+       END"""
+)
+
+
 def match_values(values: DataFrame, keys: DataFrame, families: list[str]) -> DataFrame:
     """Values joined to the terms whose key they carry, then regex-tested."""
     if not families:
         return values.limit(0).withColumn("term", F.lit(None).cast("string"))
     candidates = keyed_values(values, families).join(keys, ["family", "key"])
-    return candidates.where(F.expr("v RLIKE regex")).drop("family", "key", "regex")
+    return candidates.where(F.expr(FITS_SQL)).drop("family", "key", "regex", "shape", "literal")
 
 
 def account_values(users: DataFrame) -> DataFrame:
@@ -251,14 +270,26 @@ def profile_values(profile: DataFrame) -> DataFrame:
 
 
 def term_hits(directory: Directory, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Account hits (term, user_id, is_superuser) and profile hits (term, user_id, portal_id)."""
+    """Account hits (term, user_id, is_superuser) and profile hits (term, user_id, portal_id).
+
+    Each distinct lower-cased value is tested once: names, locales, countries
+    and codes repeat across many users, and Spark compiles a per-row regex
+    for every candidate.  The (term, value) matches are then joined back to
+    the rows holding each value.
+    """
     keys = term_keys(terms).where(F.col("family") != F.lit("none"))
     # At most len(FAMILIES) rows: which key kinds the values must emit.
     families = sorted(r.family for r in keys.select("family").distinct().collect())
-    accounts = match_values(account_values(directory.users), keys, families)
-    account_hits = accounts.select("term", "user_id", "is_superuser").distinct()
-    profiles = match_values(profile_values(resolved_profile(directory)), keys, families)
-    profile_hits = profiles.select("term", "user_id", "portal_id").distinct()
+    accounts = account_values(directory.users)
+    account_matches = match_values(accounts.select("v").distinct(), keys, families)
+    account_hits = (
+        accounts.join(account_matches, "v").select("term", "user_id", "is_superuser").distinct()
+    )
+    profiles = profile_values(resolved_profile(directory))
+    profile_matches = match_values(profiles.select("v").distinct(), keys, families)
+    profile_hits = (
+        profiles.join(profile_matches, "v").select("term", "user_id", "portal_id").distinct()
+    )
     return account_hits, profile_hits
 
 

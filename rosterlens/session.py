@@ -10,7 +10,10 @@ only a local session gets a scratch folder of its own.
 
 from __future__ import annotations
 
+import os
 import tempfile
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -47,3 +50,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError(
         "no checkpoint directory: set spark.checkpoint.dir to a shared folder"
     )
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``rosterlens`` importable in Python workers (once per application).
+
+    Only the batch request job runs Python in tasks (a helper on distinct
+    search terms).  Where the package is not installed on the executors, it is
+    zipped on the driver and distributed with ``addPyFile``, as
+    ``--py-files`` would.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    staging = tempfile.mkdtemp(prefix="rosterlens-package-")
+    archive = os.path.join(staging, "rosterlens.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for path in sorted(package.rglob("*.py")):
+            zf.write(path, Path("rosterlens") / path.relative_to(package))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
