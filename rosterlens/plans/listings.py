@@ -3,10 +3,10 @@
 ``number_portal_listing`` numbers every row of a portal listing in its full
 order with the distributed numbering of ``operators.ordering`` (range
 partitions plus running offsets), so the largest portal is spread over all
-tasks.  ``export_all_pages`` walks the listing page after page, as a client
-would, but cuts every page from that one numbered, checkpointed copy: each
-page is a filter on ``row_number``, the listing is computed once, and the
-total is the same on every page.
+tasks.  ``export_all_pages`` writes every page of the listing, as a client
+walking page after page would see them, in one partitioned write of that
+numbered copy: the listing is computed once and the total is the same on
+every page.
 """
 
 from __future__ import annotations

@@ -11,9 +11,11 @@ each result set is computed once:
    short literal pieces a matching value must contain (``index_keys``: a
    prefix, an n-gram, or the characters of a leading class).  Account fields
    and resolved profile values emit the same kinds of keys, the two sides
-   are equi-joined on (family, key), and only those candidates are tested
-   with the term's anchored regex.  A term with no literal at all ("%",
-   "_%") keys on a constant, which is exactly the set of values it matches.
+   are equi-joined on (family, key), and only those candidates are tested.
+   Each distinct value is tested once and joined back to its rows; simple
+   terms (exact, prefix, suffix, contains) use string functions and the rest
+   an anchored regex.  A term with no literal at all ("%", "_%") keys on a
+   constant, which is exactly the set of values it matches.
 2. **Result rows per signature** come from equi-joins on term, portal and
    ``user_id``: listings join memberships by portal; searches join the hit
    users; flags are tested per signature after the join.

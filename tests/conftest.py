@@ -49,7 +49,7 @@ def data_root():
     return root
 
 
-# A tiny directory covering the awkward cases: superusers, a deleted user,
+# A tiny directory, made up for the tests, covering the awkward cases: superusers, a deleted user,
 # blank names, a backslash and a percent sign in names, a repeated lookup
 # code, a definition without a portal and one with an unknown type.
 USERS = [
