@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.llm import byte_pairs, languages, top_scores, toxicity
+from rosterlens.llm import byte_pairs, contamination, languages, passages, top_scores, toxicity
 from rosterlens.llm import near_duplicates as near
+from rosterlens.llm import quality as sites
 from rosterlens.llm import shards as kd
 
 SHARDS = 24
@@ -26,6 +27,23 @@ def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of all documents; a source is a host, and its language sections are its paths."""
+    documents = _table(spark, root, "documents").withColumns({"host": F.col("source"), "path": F.col("lang")})
+    judged = sites.quality(documents, _table(spark, root, "labels"))
+    return judged.withColumn("accepted", F.col("quality") >= 0.5)
+
+
+def unique_passages(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the passages that earlier documents have."""
+    return passages.without_repeats(_table(spark, root, "documents")).select("doc_id", "removed_words", "text")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the share of its shingles."""
+    return contamination.contaminated(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of all documents, learned from the labels outside the held-out quarter."""
     labels = _table(spark, root, "labels").where(~_held_out())
