@@ -24,7 +24,6 @@ _BY_FOLDED = {name.lower(): name for name in SORT_NAMES}
 
 # Largest offset + size served by a top-k; deeper pages use row numbers.
 TOP_K_ROWS = 10_000
-INT_MAX = 2**31 - 1
 
 
 def normalise_sort(sort: str | None) -> str | None:
@@ -116,19 +115,23 @@ def page(
     A page past the end, or invalid paging, has no rows and so no total.
     """
     bounds = page_bounds(page_index, page_size)
-    if bounds is None or bounds.offset > INT_MAX:
+    if bounds is None:
         return empty_like(rows, columns)
-    total = total_count(rows)
-    size = min(bounds.size, INT_MAX)
     if bounds.last <= top_k_rows:
+        total = total_count(rows)
         ordered = rows.orderBy(*order)
         sliced = ordered.offset(bounds.offset) if bounds.offset else ordered
-        return sliced.limit(size).select(*columns, total.alias("total_count"))
+        return sliced.limit(bounds.size).select(*columns, total.alias("total_count"))
     numbered = number_rows(rows, order)
+    return numbered_page(numbered, F.lit(bounds.offset), bounds.size, columns)
+
+
+def numbered_page(numbered: DataFrame, offset: Column, size: int, columns: list[str]) -> DataFrame:
+    """``size`` rows after position ``offset``, with the total of the same numbered rows."""
     return (
-        numbered.where(F.col("row_number").between(bounds.first, bounds.last))
+        numbered.where((F.col("row_number") > offset) & (F.col("row_number") <= offset + F.lit(size)))
         .orderBy("row_number")
-        .select(*columns, total.alias("total_count"))
+        .select(*columns, total_count(numbered).alias("total_count"))
     )
 
 

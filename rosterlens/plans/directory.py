@@ -244,9 +244,9 @@ def portal_search_rows(
 ) -> DataFrame:
     """Unpaged rows of a portal search, one per distinct membership state.
 
-    Users are filtered first (status, superuser, then the OR of the account
-    test and the profile hit), and only the matching users are joined to the
-    portal's memberships on ``user_id``.
+    The portal's members are joined to their accounts first, so that a search
+    costs what the portal holds; only they meet the profile hits and the
+    account test.
     """
     matcher = term_matcher(term)
     users = where_all(
@@ -254,6 +254,8 @@ def portal_search_rows(
         None if membership_deleted_only else optional_flag("is_deleted", is_deleted),
         exclude_superusers("is_superuser", superusers),
     )
+    members = _memberships(directory, portal_id, authorised, is_deleted, any_portal)
+    users = members.join(users, "user_id")
     hits = matching.profile_matches(
         resolved_profile(directory),
         term,
@@ -272,11 +274,7 @@ def portal_search_rows(
         matched = users.join(matching.hit_users(hits), "user_id", "left").where(
             matching.account_match(matcher) | F.col("profile_hit").isNotNull()
         )
-    extra = ["hit_count"] if count_hits else []
-    matched = matched.select(*USER_COLUMNS, *extra)
-    members = _memberships(directory, portal_id, authorised, is_deleted, any_portal)
-    rows = _member_output(members.join(matched, "user_id"), any_portal, extra)
-    return rows.distinct()
+    return _member_output(matched, any_portal, ["hit_count"] if count_hits else []).distinct()
 
 
 def search_portal_users(

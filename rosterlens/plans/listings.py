@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.text import fold
-from rosterlens.operators.ordering import number_rows, page, sort_order
+from rosterlens.operators.ordering import number_rows, numbered_page, sort_order, total_count
 from rosterlens.plans.directory import (
     MEMBER_TIES,
     PAGE_COLUMNS,
@@ -75,14 +75,13 @@ def number_portal_listing(
 def deep_page_listing(directory: Directory, portal_id: int = 0, page_size: int = 10) -> DataFrame:
     """The page in the middle of a portal's display-name listing.
 
-    The page index is floor(n / 20) for n listed rows, so the page sits half
-    way down the order; the count is one aggregate job, the page a numbered
-    or top-k cut depending on its depth.
+    The page index is floor(n / 20) for n listed rows, so with ten rows a page
+    it sits half way down the order.  The listing is computed and numbered once;
+    the page and the total are both read from the numbered rows.
     """
-    rows = membership_rows(directory, portal_id)
-    n = rows.count()
-    order = listing_order("DisplayName", True)
-    return page(rows, order, n // 20, page_size, PAGE_COLUMNS)
+    numbered = number_rows(membership_rows(directory, portal_id), listing_order("DisplayName", True))
+    index = F.floor(total_count(numbered) / F.lit(20))
+    return numbered_page(numbered, index * F.lit(page_size), page_size, PAGE_COLUMNS)
 
 
 def export_all_pages(
@@ -96,12 +95,12 @@ def export_all_pages(
     ascending: bool | None = True,
     page_size: int = 1000,
 ) -> DataFrame:
-    """Write every page of a listing under ``path``/page_index=<i>.
+    """Write every page of a listing under ``path``.
 
     The walk "page 0, 1, 2 ... until a page is empty" is one distributed
     write: rows are numbered once, each row's page is
-    ``(row_number - 1) / page_size``, and the data is written partitioned by
-    that page.  The first empty page is the one after the last written, so
+    ``(row_number - 1) / page_size``, and the rows are written in order with their
+    page as a column, so the number of files follows the size of the data.  The first empty page is the one after the last written, so
     no row is lost or repeated and every page carries the same total.
     Returns the rows of all pages read back from ``path``.
     """
@@ -117,6 +116,6 @@ def export_all_pages(
         total.alias("total_count"),
     )
     ordered = pages.repartitionByRange("row_number").sortWithinPartitions("row_number")
-    ordered.write.mode("errorifexists").partitionBy("page_index").parquet(path)
+    ordered.write.mode("errorifexists").parquet(path)
     written = rows.sparkSession.read.parquet(path)
-    return written.select(F.col("page_index").cast("int"), *columns, "total_count")
+    return written.select("page_index", *columns, "total_count")

@@ -41,7 +41,7 @@ from rosterlens.functions.text import fold, non_blank
 from rosterlens.operators.ordering import number_rows
 from rosterlens.plans.directory import PAGE_COLUMNS, resolved_profile
 from rosterlens.session import checkpoint_root, ship_package
-from rosterlens.sources.tables import Directory
+from rosterlens.sources.tables import Directory, distinct_requests
 
 SORT_CANON = ["Joined", "Email", "DisplayName", "UserName", "Priority", "Modified"]
 
@@ -424,7 +424,7 @@ def search_portal_rows(directory, sigs, account_hits, profile_hits) -> DataFrame
     joined = (
         hits.join(args, "sig_id")
         .join(users, "user_id")
-        .join(_memberships(directory), ["user_id", "member_portal"])
+        .join(_memberships(directory).distinct(), ["user_id", "member_portal"])
     )
     keep = (
         _user_flag_ok("arg_deleted", "user_deleted")
@@ -436,7 +436,7 @@ def search_portal_rows(directory, sigs, account_hits, profile_hits) -> DataFrame
         "sig_id", *SIG_ORDER, *OUT_USER,
         F.col("member_deleted").alias("is_deleted"),
         F.col("member_authorised").alias("authorised"),
-    ).distinct()
+    )
 
 
 def signature_rows(directory: Directory, sigs: DataFrame) -> DataFrame:
@@ -455,12 +455,16 @@ def signature_rows(directory: Directory, sigs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- ordering
 
 
+ROW_COLUMNS = ["user_id", "is_deleted", "authorised"]
+
+
 def _order_columns(rows: DataFrame) -> DataFrame:
     """Per-row sort keys for a per-signature sort name and direction.
 
     Ascending and descending values sit in separate columns, so one static
     order serves every signature; ``null_rank`` puts null keys first when
-    ascending and last when descending.
+    ascending and last when descending.  Of the other columns only those
+    of the membership stay; a page fetches its users' columns at the end.
     """
     r = rows
     sort = F.col("sort_key")
@@ -471,19 +475,24 @@ def _order_columns(rows: DataFrame) -> DataFrame:
         .when(sort == "UserName", fold("username"))
         .when((sort == "Priority") & is_listing, fold("username"))
     )
-    number_key = F.when(sort == "Joined", F.col("user_id")).when(
-        sort == "Modified", F.unix_micros(F.col("last_modified_on").cast("timestamp"))
-    )
+    number_key = F.when(sort == "Joined", F.col("user_id"))
+    # The zone-less time itself: a conversion would depend on the session's time zone.
+    time_key = F.when(sort == "Modified", F.col("last_modified_on"))
     asc = F.col("ascending") == F.lit(True)
     desc = F.col("ascending") == F.lit(False)
-    key_is_null = F.when(sort.isin("Joined", "Modified"), number_key.isNull()).otherwise(
-        string_key.isNull()
+    key_is_null = (
+        F.when(sort == "Joined", number_key.isNull())
+        .when(sort == "Modified", time_key.isNull())
+        .otherwise(string_key.isNull())
     )
     return r.select(
-        "*",
+        "sig_id",
+        *ROW_COLUMNS,
         F.when(asc & key_is_null, 0).when(asc, 1).when(desc & key_is_null, 1).otherwise(0).alias("null_rank"),
         F.when(asc, number_key).alias("num_asc"),
         F.when(desc, number_key).alias("num_desc"),
+        F.when(asc, time_key).alias("time_asc"),
+        F.when(desc, time_key).alias("time_desc"),
         F.when(asc, string_key).alias("str_asc"),
         F.when(desc, string_key).alias("str_desc"),
     )
@@ -495,6 +504,8 @@ def row_order() -> list[Column]:
         F.col("null_rank").asc(),
         F.col("num_asc").asc_nulls_first(),
         F.col("num_desc").desc_nulls_last(),
+        F.col("time_asc").asc_nulls_first(),
+        F.col("time_desc").desc_nulls_last(),
         F.col("str_asc").asc_nulls_first(),
         F.col("str_desc").desc_nulls_last(),
         F.col("user_id").asc_nulls_first(),
@@ -509,7 +520,7 @@ def numbered_signatures(directory: Directory, sigs: DataFrame) -> DataFrame:
 
 
 def _prepared(directory: Directory, requests: DataFrame):
-    normalised = normalise_requests(requests)
+    normalised = normalise_requests(distinct_requests(requests))
     sigs = signatures(normalised)
     with_sig = _attach_signature(normalised, sigs)
     return with_sig, sigs
@@ -537,7 +548,8 @@ def answer_search_requests(directory: Directory, requests: DataFrame) -> DataFra
             ).alias("row_number"),
         )
     )
-    page_rows = wanted.join(numbered, ["sig_id", "row_number"])
+    accounts = directory.users.select(*OUT_USER)
+    page_rows = wanted.join(numbered, ["sig_id", "row_number"]).join(accounts, "user_id")
     return page_rows.select(
         "request_id",
         "row_number",

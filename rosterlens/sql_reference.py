@@ -2,10 +2,8 @@
 
 Each ``reference/<job>.sql`` file beside the code of a job states, in plain
 SQL over the tables registered under their own names, what that job returns
-for the arguments ``rosterlens.jobs`` uses.  Files that read the profile
-relations start with ``-- needs: profile_views``; the shared definitions of
-``data_types``, ``profile_base`` and ``profile`` are then put in front as
-common table expressions.
+for the arguments ``rosterlens.jobs`` uses.  Jobs that resolve profiles have
+none; they are tested against written-out rows.
 """
 
 from __future__ import annotations
@@ -13,35 +11,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _PACKAGE = Path(__file__).resolve().parent
-_FOLDERS = ("sources", "operators", "plans")
-_SHARED = "profile_views"
-
-
-def _files() -> dict[str, Path]:
-    found = {}
-    for folder in _FOLDERS:
-        for path in sorted((_PACKAGE / folder / "reference").glob("*.sql")):
-            found[path.stem] = path
-    return found
-
-
-def _with_views(sql: str, views: str) -> str:
-    body = sql.strip()
-    lines = body.splitlines()
-    while lines and lines[0].startswith("--"):
-        lines = lines[1:]
-    body = "\n".join(lines).strip()
-    if body.upper().startswith("WITH "):
-        return f"WITH {views.strip()},\n{body[5:]}"
-    return f"WITH {views.strip()}\n{body}"
 
 
 def reference_queries() -> dict[str, str]:
-    files = _files()
-    shared = files.pop(_SHARED).read_text()
-    shared = "\n".join(l for l in shared.splitlines() if not l.startswith("--"))
-    out = {}
-    for name, path in files.items():
-        sql = path.read_text()
-        out[name] = _with_views(sql, shared) if "-- needs: profile_views" in sql else sql.strip()
-    return out
+    return {path.stem: path.read_text().strip() for path in sorted(_PACKAGE.glob("*/reference/*.sql"))}

@@ -10,8 +10,8 @@ neither lose nor repeat rows.
 
 ``stream_answer_search_requests`` reads the request log as a stream, drops
 re-delivered requests with keyed deduplication state (no watermark: a copy
-may arrive at any time, so the state keeps every id seen; a RocksDB state
-store keeps that on disk), and answers each micro-batch with the set-based
+may arrive at any time, so the state keeps every id seen, on disk, in a
+RocksDB state store), and answers each micro-batch with the set-based
 batch job.  Each batch writes its own ``batch_id=<n>`` folder, so a batch
 replayed after a failure rewrites the same folder instead of appending
 twice.
@@ -29,20 +29,26 @@ from rosterlens.plans.requests import answer_search_requests
 from rosterlens.sources.tables import SCHEMAS, Directory, conform
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Stream the files ``<folder>/<name>.parquet*`` with the declared schema.
+    """Stream the table ``<folder>/<name>.parquet`` with the declared schema.
+
+    The table is a folder of part files or a single file; files and folders whose names
+    continue that name (``<name>.parquet.1``) belong to it too.
 
     The stored schema is checked once against the declaration, on the
     driver, before the stream starts.
     """
-    pattern = f"{name}.parquet*"
-    stored = spark.read.option("pathGlobFilter", pattern).parquet(folder)
+    path = f"{folder.rstrip('/')}/{name}.parquet*"
+    stored = spark.read.parquet(path)
     conform(stored, SCHEMAS[name], name)
     stream = (
         spark.readStream.schema(stored.schema)
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", 64)
-        .parquet(folder)
+        .parquet(path)
     )
     return conform(stream, SCHEMAS[name], name)
 
@@ -75,8 +81,13 @@ def stream_resolve_profile(
 
 def _batch_writer(directory: Directory, sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        answered = answer_search_requests(directory, batch)
-        answered.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
+        # The answers read the batch several times; the source and the deduplication run once.
+        batch = batch.persist()
+        try:
+            answered = answer_search_requests(directory, batch)
+            answered.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
 
     return write
 
@@ -90,6 +101,8 @@ def stream_answer_search_requests(
     until_caught_up: bool = True,
 ):
     """Start the request answering stream; returns the StreamingQuery."""
+    if not spark.conf.get(STATE_STORE, None) or spark.conf.get(STATE_STORE).endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE, ROCKSDB)
     requests = read_stream(spark, folder, "search_requests")
     fresh = requests.dropDuplicates(["request_id"])
     writer = (

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from rosterlens.operators import profiles
+from rosterlens.operators import matching, profiles
 from rosterlens.plans.directory import get_users
 
 # (arguments, expected user ids in order, expected total or None)
@@ -102,3 +102,27 @@ def test_data_types(golden):
         (1, "Text", "TextBox"), (2, "List", "Dropdown"),
         (3, "Country", "CountryPicker"), (4, "Region", "RegionPicker"),
     ]
+
+
+def test_profile_base(golden):
+    got = profiles.profile_base(golden.user_profile, golden.property_definitions, golden.lists)
+    rows = {
+        (r.user_id, r.definition_id): (r.property_value, r.property_key, r.visibility, r.extended_visibility, r.type_name)
+        for r in got.collect()
+    }
+    assert len(rows) == got.count() == 12
+    assert rows[3, 1] == ("Annecy", None, 3, "g5", "Text")
+    assert rows[4, 3] == ("11", 11, 0, "", "Country")
+    assert rows[7, 5] == ("annual review", None, 1, "", "Text")
+    assert rows[1, 6] == ("carpe diem", None, 3, "", "Text")
+
+
+def test_term_hits_and_matches(golden):
+    resolved = profiles.profile(golden.user_profile, golden.property_definitions, golden.lists)
+    hits = matching.profile_term_hits(resolved, "ann%", 0)
+    assert sorted(map(tuple, hits.collect())) == [(3, 1, "City"), (7, 5, "Notes")]
+    found = matching.term_matches(golden.users, resolved, "ann%")
+    assert sorted((r.user_id, bool(r.username_hit), bool(r.last_name_hit), r.profile_hits) for r in found.collect()) == [
+        (2, True, False, 0), (3, False, False, 1), (4, True, False, 0), (5, False, True, 0), (6, True, False, 0),
+        (7, False, False, 1),
+    ]

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rosterlens.operators import ordering
 from rosterlens.operators.ordering import number_rows, page
 from rosterlens.plans import directory as dirs
 from rosterlens.plans import listings
@@ -47,6 +48,35 @@ def test_deep_pages_agree_with_top_k(spark):
         assert all(r.total_count == 500 for r in fast)
 
 
+def test_pages_beyond_the_integer_range_are_numbered(spark, monkeypatch):
+    asked = []
+
+    def spy(rows, order):
+        asked.append(order)
+        # Positions as a very long listing would have them.
+        return number_rows(rows, order).withColumn("row_number", F.col("row_number") + F.lit(2**31 * 10))
+
+    monkeypatch.setattr(ordering, "number_rows", spy)
+    got = page(spark.range(5), [F.col("id").asc()], 2**31, 3, ["id"]).collect()
+    assert len(asked) == 1 and got == []
+    got = page(spark.range(5), [F.col("id").asc()], 2**31, 10, ["id"]).collect()
+    assert [tuple(r) for r in got] == [(i, 5) for i in range(5)]
+
+
+def test_deep_page_listing(golden):
+    rows = listings.deep_page_listing(golden).collect()
+    assert [r.user_id for r in rows] == [7, 2, 4, 3, 5, 6]
+    assert {r.total_count for r in rows} == {6}
+
+
+def test_search_in_any_portal(golden):
+    rows = dirs.search_portal_users(golden, "ann%", None, sort="Joined", any_portal=True).collect()
+    assert [(r.user_id, r.portal_id, r.is_deleted) for r in rows] == [
+        (2, 0, False), (3, 0, False), (3, 1, False), (4, 0, False), (4, 2, False), (4, 2, True),
+        (5, 0, True), (6, 0, True), (7, 0, False),
+    ]
+
+
 def test_numbered_listing_cuts_into_pages(golden):
     numbered = listings.number_portal_listing(golden, 0, sort="Email").orderBy("row_number")
     ids = [r.user_id for r in numbered.collect()]

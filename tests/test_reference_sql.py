@@ -15,14 +15,10 @@ from rosterlens.sql_reference import reference_queries
 TABLES = ["users", "user_portals", "user_profile", "property_definitions", "lists", "search_requests"]
 
 CHECKED = [
-    "profile", "profile_base", "data_types", "portal_property_types", "profile_term_hits",
-    "term_matches", "orphan_profile_values", "untyped_definitions", "lookup_code_collisions",
-    "unresolved_geo_keys", "conflicting_memberships", "portal_member_counts",
-    "duplicate_memberships", "masked_update_times", "search_disclosure_audit",
-    "superuser_search_outsiders", "list_superusers", "search_superusers", "list_portal_users",
-    "list_any_portal_users", "search_portal_users", "search_any_portal_users",
-    "search_by_hit_count", "get_users", "search_total", "number_portal_listing",
-    "deep_page_listing", "route_search_requests", "display_name_lookup", "profile_value_lookup",
+    "orphan_profile_values", "untyped_definitions", "lookup_code_collisions",
+    "conflicting_memberships", "portal_member_counts", "duplicate_memberships", "list_superusers",
+    "list_portal_users", "list_any_portal_users", "number_portal_listing", "deep_page_listing",
+    "route_search_requests", "display_name_lookup",
 ]
 
 

@@ -10,11 +10,13 @@ import pytest
 from rosterlens.plans import requests as batch
 from rosterlens.plans.directory import get_users
 from rosterlens.sources import tables
+from tests.conftest import USERS, make_directory
 
 # Made-up request log: odd arguments on purpose (blank term and sort, unknown
 # sort, null direction, a bracket class, a page past the end, a negative
 # index, a huge page, repeated request ids).
 REQUESTS = [
+    (1, 1, 0, "ann%", "DisplayName", True, 0, 10, None, None, None),
     (1, 1, 0, "ann%", "DisplayName", True, 0, 10, None, None, None),
     (2, 1, 0, "ann%", "displayname ", False, 0, 2, None, None, None),
     (3, 2, 0, None, "", True, 0, 10, True, None, False),
@@ -65,11 +67,25 @@ def test_answers_equal_one_search_per_request(golden, request_log):
     expected, totals = _brute_force(golden, request_log)
     got = Counter(tuple(r) for r in batch.answer_search_requests(golden, request_log).collect())
     assert got == expected
-    got_totals = {
-        r.request_id: r.total_count
-        for r in batch.search_request_totals(golden, request_log).collect()
-    }
-    assert got_totals == totals
+    got_totals = [tuple(r) for r in batch.search_request_totals(golden, request_log).collect()]
+    assert sorted(got_totals) == sorted(totals.items())
+
+
+def test_modified_order_does_not_depend_on_the_time_zone(spark):
+    # The first time does not exist in New York, where clocks skip that hour.
+    users = [(*u[:9], {3: "2021-03-14T02:30", 4: "2021-03-14T03:10"}.get(u[0], u[9])) for u in USERS]
+    directory = make_directory(spark, users=users)
+    log = spark.createDataFrame(
+        [(1, dt.datetime(2024, 1, 1), 1, 0, None, "Modified", True, 0, 10, None, None, None)], tables.SEARCH_REQUESTS_SCHEMA
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        want = [r.user_id for r in get_users(directory, portal_id=0, sort="Modified").collect()]
+        got = [r.user_id for r in batch.answer_search_requests(directory, log).orderBy("row_number").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == want and want.index(3) < want.index(4)
 
 
 def test_routing(request_log):

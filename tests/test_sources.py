@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.operators import profiles
 from rosterlens.plans import views
+from rosterlens.plans.requests import answer_search_requests
 from rosterlens.sources import extracts, tables
 from rosterlens.streaming import jobs as streams
 
@@ -38,7 +40,7 @@ def test_missing_or_mistyped_columns_fail(spark, scratch_dir):
         tables.load_lists(spark, mistyped)
 
 
-def test_name_lookups_and_extracts(golden, scratch_dir):
+def test_name_lookups_and_extracts(spark, golden, scratch_dir):
     first = extracts.write_name_lookup(golden.users, "first_name", os.path.join(scratch_dir, "first"))
     assert [r.user_id for r in first.collect()] == [2, 4, 3, 5, 7, 8]
     display = extracts.write_name_lookup(golden.users, "display_name", os.path.join(scratch_dir, "display"))
@@ -49,7 +51,10 @@ def test_name_lookups_and_extracts(golden, scratch_dir):
     assert sorted(members.select("user_id", "portal_id", "is_deleted", "authorised").collect()) == sorted(
         golden.user_portals.collect()
     )
-    assert os.path.isdir(os.path.join(scratch_dir, "members", "portal_id=2"))
+    # Undeleted first, then authorised first, then by user, as stored.
+    for portal, order in ((0, [2, 4, 7, 3, 5, 6]), (1, [3]), (2, [4, 4])):
+        stored = spark.read.parquet(os.path.join(scratch_dir, "members", f"portal_id={portal}"))
+        assert [r.user_id for r in stored.coalesce(1).collect()] == order
 
 
 def test_profile_value_lookup_and_materialised_profile(spark, golden, scratch_dir):
@@ -73,6 +78,37 @@ def test_publish_views(spark, golden):
     assert spark.table("t_profile").count() == 13
 
 
+def test_profile_stream_reads_a_folder_of_part_files(spark, golden, scratch_dir):
+    source = os.path.join(scratch_dir, "stream_folder")
+    sink, ckpt = os.path.join(source, "sink"), os.path.join(source, "checkpoint")
+    for _ in range(2):
+        golden.user_profile.repartition(3).write.mode("append").parquet(f"{source}/user_profile.parquet")
+        streams.stream_resolve_profile(
+            spark, source, golden.property_definitions, golden.lists, sink, ckpt
+        ).awaitTermination()
+    want = profiles.profile(golden.user_profile, golden.property_definitions, golden.lists)
+    got = streams.read_resolved(spark, sink)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([*map(tuple, want.collect())] * 2, key=str)
+
+
+def test_request_stream_answers_each_request_once(spark, golden, scratch_dir):
+    source = os.path.join(scratch_dir, "request_stream")
+    at = dt.datetime(2024, 1, 1)
+    # Made-up requests; the first is delivered again after a restart.
+    log = [(i, at, 1, 0, term, "Joined", True, 0, 3, None, None, None) for i, term in ((1, "ann%"), (2, None), (3, "b%"))]
+    for part in (log[:2], [log[0], log[2]]):
+        spark.createDataFrame(part, tables.SEARCH_REQUESTS_SCHEMA).write.mode("append").parquet(
+            f"{source}/search_requests.parquet"
+        )
+        streams.stream_answer_search_requests(
+            spark, source, golden, f"{source}/sink", f"{source}/checkpoint"
+        ).awaitTermination()
+    want = answer_search_requests(golden, spark.createDataFrame(log, tables.SEARCH_REQUESTS_SCHEMA))
+    got = streams.read_answers(spark, f"{source}/sink", want.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert want.count() > 3
+
+
 def test_profile_stream_resumes_without_loss_or_repeats(spark, golden, scratch_dir):
     source = os.path.join(scratch_dir, "stream_source")
     os.makedirs(source)
