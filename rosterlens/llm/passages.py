@@ -137,7 +137,7 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, removed = batch.column("text").to_pylist(), np.zeros(batch.num_rows, np.int64)
-        for i, runs in enumerate(batch.column("runs").to_pylist()):
+        for i, runs in enumerate(batch.column("_runs").to_pylist()):
             if not runs:
                 continue
             data = texts[i].encode()
@@ -154,7 +154,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for lo, hi in zip(edges[::2], edges[1::2], strict=True):
                 keep.append(data[begin[lo] : begin[hi]])
             texts[i] = b"".join(keep).decode()
-        kept = [c for c in batch.schema.names if c not in ("text", "runs", "removed_words")]
+        kept = [c for c in batch.schema.names if c not in ("text", "_runs", "removed_words")]
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(c) for c in kept), pa.array(texts, batch.schema.field("text").type), pa.array(removed)],
             names=[*kept, "text", "removed_words"],
@@ -170,9 +170,9 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     kept; ``removed_words`` is added as the last one, in place of any such
     column.  A text may be left empty.
     """
-    found = repeated_runs(documents).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
-    rest = documents.drop("removed_words", "runs")
+    found = repeated_runs(documents).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("_runs"))
+    rest = documents.drop("removed_words", "_runs")
     names = [c for c in rest.columns if c != "text"]
-    joined = rest.join(found, "doc_id", "left").select(*names, "text", "runs")
+    joined = rest.join(found, "doc_id", "left").select(*names, "text", "_runs")
     schema = rest.select(*names, "text", F.lit(0).cast("long").alias("removed_words")).schema
     return joined.mapInArrow(_cut, schema).select(*rest.columns, "removed_words")
