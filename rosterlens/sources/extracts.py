@@ -18,7 +18,7 @@ one task.  Partitioned writes are range-partitioned on (portal, key), so a
 portal holding most rows is spread over many tasks while each task still
 writes few portal directories.  Writers refuse to replace an existing
 folder: every run writes a new one, and ``materialise_profile`` switches a
-view to the newest version.
+catalogue view to the newest version.
 """
 
 from __future__ import annotations
@@ -129,14 +129,14 @@ def materialise_profile(profile: DataFrame, root: str, view_name: str) -> DataFr
     """Write the resolved profile as a new version and point ``view_name`` at it.
 
     The table is partitioned by portal (null portal in its own partition).
-    Readers of ``view_name`` switch to the new version as a whole; older
-    versions stay where they are for their owner to retire.
+    ``view_name`` is a view in the catalogue: all sessions that share it switch
+    to the new version as a whole.  Older versions stay where they are for their
+    owner to retire.
     """
     keys = [F.col("portal_id").asc_nulls_first(), F.col("user_id").asc()]
     ordered = profile.repartitionByRange(*keys).sortWithinPartitions(*keys)
     path = f"{root.rstrip('/')}/version={uuid.uuid4().hex}"
-    written = _write(ordered, path, partition_by="portal_id")
-    columns = profile.columns
-    written = written.select(*columns)
-    written.createOrReplaceTempView(view_name)
-    return profile.sparkSession.table(view_name)
+    _write(ordered, path, partition_by="portal_id")
+    spark = profile.sparkSession
+    spark.sql(f"CREATE OR REPLACE VIEW {view_name} AS SELECT {', '.join(profile.columns)} FROM parquet.`{path}`")
+    return spark.table(view_name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import os
 import shutil
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.operators import profiles
 from rosterlens.plans import views
+from rosterlens.plans.directory import get_users
 from rosterlens.plans.requests import answer_search_requests
 from rosterlens.sources import extracts, tables
 from rosterlens.streaming import jobs as streams
@@ -67,15 +69,38 @@ def test_profile_value_lookup_and_materialised_profile(spark, golden, scratch_di
     assert sorted(map(tuple, table.collect()), key=str) == sorted(map(tuple, profile.collect()), key=str)
     again = extracts.materialise_profile(profile, os.path.join(scratch_dir, "materialised"), "test_profile_table")
     assert spark.table("test_profile_table").count() == again.count() == profile.count()
+    other = spark.newSession()
+    assert other.table("test_profile_table").count() == profile.count()
+    extracts.materialise_profile(profile.limit(3), os.path.join(scratch_dir, "materialised"), "test_profile_table")
+    assert other.table("test_profile_table").count() == 3
 
 
-def test_publish_views(spark, golden):
-    names = views.publish_views(
-        spark, golden.user_profile, golden.property_definitions, golden.lists, "t_"
-    )
-    assert names == {"data_types": "t_data_types", "profile_base": "t_profile_base", "profile": "t_profile"}
-    assert spark.table("t_data_types").count() == 4
-    assert spark.table("t_profile").count() == 13
+def test_searches_read_the_extracts(golden, scratch_dir):
+    profile = profiles.profile(golden.user_profile, golden.property_definitions, golden.lists)
+    table = extracts.materialise_profile(profile, os.path.join(scratch_dir, "searched"), "test_searched_profile")
+    members = extracts.write_memberships_by_portal(golden.user_portals, os.path.join(scratch_dir, "listed"))
+    from_extracts = dataclasses.replace(golden, user_portals=members).with_profile(table)
+    for arguments in (dict(term="ann%"), dict(term=None, sort="Email"), dict(term="wash%", is_deleted=False)):
+        want = get_users(golden, portal_id=0, **arguments).collect()
+        assert want and get_users(from_extracts, portal_id=0, **arguments).collect() == want
+
+
+def test_installed_views_follow_their_tables(spark, golden, scratch_dir):
+    root = os.path.join(scratch_dir, "viewed")
+    for name in ("lists", "property_definitions", "user_profile"):
+        getattr(golden, name).write.parquet(f"{root}/{name}.parquet")
+    installed = views.install_profile_views(spark, root, "t_")
+    want = {
+        "t_data_types": profiles.data_types(golden.lists),
+        "t_profile_base": profiles.profile_base(golden.user_profile, golden.property_definitions, golden.lists),
+        "t_profile": profiles.profile(golden.user_profile, golden.property_definitions, golden.lists),
+    }
+    for name, rows in want.items():
+        assert spark.table(name).dtypes == rows.dtypes
+        assert sorted(map(tuple, spark.table(name).collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
+    assert installed.count() == 13
+    golden.user_profile.write.mode("append").parquet(f"{root}/user_profile.parquet")
+    assert spark.table("t_profile").count() == 26
 
 
 def test_profile_stream_reads_a_folder_of_part_files(spark, golden, scratch_dir):
