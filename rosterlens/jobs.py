@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlens.operators import matching, profiles, reports
 from rosterlens.plans import directory as dirs
-from rosterlens.plans import listings, requests, views
+from rosterlens.plans import listings, requests, search_log, views
 from rosterlens.session import checkpoint_root, configure
 from rosterlens.sources import extracts, tables
 from rosterlens.streaming import jobs as streams
@@ -306,6 +306,15 @@ def search_request_totals(spark: SparkSession, root: str) -> DataFrame:
     return requests.search_request_totals(_directory(spark, root), _requests(spark, root))
 
 
+def empty_searches(spark: SparkSession, root: str) -> DataFrame:
+    return search_log.empty_searches(_directory(spark, root), _requests(spark, root))
+
+
+def page_walk_coverage(spark: SparkSession, root: str) -> DataFrame:
+    pages = tables.load_page_requests(spark, tables.table_path(root, "page_requests"))
+    return search_log.page_walk_coverage(_directory(spark, root), pages)
+
+
 # --------------------------------------------------------- writing jobs
 
 
@@ -346,6 +355,13 @@ def profile_value_lookup(spark: SparkSession, root: str) -> DataFrame:
     return written.select("portal_id", "value_key", "property_value", "definition_id", "user_id")
 
 
+def member_profile_export(spark: SparkSession, root: str) -> DataFrame:
+    d = _directory(spark, root)
+    return extracts.write_member_profiles(
+        d.users, d.user_portals, _profile(d), output_folder(spark, "member_profile_export")
+    )
+
+
 def materialise_profile(spark: SparkSession, root: str) -> DataFrame:
     return extracts.materialise_profile(
         _profile(_directory(spark, root)),

@@ -135,7 +135,7 @@ def numbered_page(numbered: DataFrame, offset: Column, size: int, columns: list[
     )
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame) -> DataFrame:
     """Freeze ``df`` in the session's checkpoint directory (reliable storage)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -164,7 +164,7 @@ def number_rows(
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
     ranged = rows.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
-    tagged = _checkpointed(
+    tagged = checkpointed(
         ranged.withColumn("_part", F.spark_partition_id()).withColumn(
             "_pos", F.monotonically_increasing_id()
         )

@@ -140,3 +140,35 @@ def materialise_profile(profile: DataFrame, root: str, view_name: str) -> DataFr
     spark = profile.sparkSession
     spark.sql(f"CREATE OR REPLACE VIEW {view_name} AS SELECT {', '.join(profile.columns)} FROM parquet.`{path}`")
     return spark.table(view_name)
+
+
+def member_profile_rows(users: DataFrame, user_portals: DataFrame, profile: DataFrame) -> DataFrame:
+    """Every distinct membership of an existing user with its readable profile values.
+
+    ``properties`` lists the properties of the membership's portal by definition
+    id, each with its distinct non-blank values in code-point order.
+    """
+    values = (
+        profile.where(non_blank("property_value"))
+        .groupBy("user_id", "portal_id", "definition_id")
+        .agg(
+            F.min("property_name").alias("property_name"),
+            F.array_sort(F.collect_set("property_value")).alias("property_values"),
+        )
+        .groupBy("user_id", "portal_id")
+        .agg(
+            F.array_sort(F.collect_list(F.struct("definition_id", "property_name", "property_values"))).alias("properties")
+        )
+    )
+    none = F.array().cast(values.schema["properties"].dataType)
+    members = user_portals.select("portal_id", "user_id", "is_deleted", "authorised").distinct()
+    return (
+        members.join(users.select("user_id", "username", "display_name", "email"), "user_id")
+        .join(values, ["user_id", "portal_id"], "left")
+        .select(*members.columns, "username", "display_name", "email", F.coalesce("properties", none).alias("properties"))
+    )
+
+
+def write_member_profiles(users: DataFrame, user_portals: DataFrame, profile: DataFrame, path: str) -> DataFrame:
+    """Write ``member_profile_rows`` as one table."""
+    return _write(member_profile_rows(users, user_portals, profile), path)

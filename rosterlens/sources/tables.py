@@ -91,6 +91,8 @@ SEARCH_REQUESTS_SCHEMA = T.StructType(
     ]
 )
 
+PAGE_REQUESTS_SCHEMA = T.StructType([T.StructField("session_id", T.LongType()), *SEARCH_REQUESTS_SCHEMA.fields])
+
 SCHEMAS = {
     "users": USERS_SCHEMA,
     "user_portals": USER_PORTALS_SCHEMA,
@@ -98,6 +100,7 @@ SCHEMAS = {
     "property_definitions": PROPERTY_DEFINITIONS_SCHEMA,
     "lists": LISTS_SCHEMA,
     "search_requests": SEARCH_REQUESTS_SCHEMA,
+    "page_requests": PAGE_REQUESTS_SCHEMA,
 }
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -184,6 +187,10 @@ def load_search_requests(spark: SparkSession, path: str) -> DataFrame:
     return distinct_requests(read_table(spark, path, "search_requests"))
 
 
+def load_page_requests(spark: SparkSession, path: str) -> DataFrame:
+    return distinct_requests(read_table(spark, path, "page_requests"))
+
+
 @dataclass(frozen=True)
 class Directory:
     """The five directory tables, conformed to their declared schemas.
