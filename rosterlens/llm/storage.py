@@ -9,6 +9,15 @@ from pyspark.sql import DataFrame
 from rosterlens.session import checkpoint_root
 
 
+def by_id(rows: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join with whole texts.
+
+    The texts are then dealt by the key and neither sorted nor planned
+    differently as the corpus grows.
+    """
+    return rows.hint("shuffle_hash")
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a new Parquet table under the checkpoint folder and read it.
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.llm import letters
-from rosterlens.llm.storage import saved
+from rosterlens.llm.storage import by_id, saved
 from rosterlens.session import ship_package
 
 PASSAGE = 40
@@ -105,7 +105,7 @@ def toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     texts = documents.select("doc_id", "text")
     counted = (
-        texts.join(known, "doc_id")
+        texts.join(by_id(known), "doc_id")
         .select("text", "toxic")
         .mapInArrow(_count, "code long, ordinary long, toxic long")
         .groupBy("code")
