@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.llm import byte_pairs, contamination, near_duplicates, passages, quality
-from rosterlens.llm.storage import saved
+from rosterlens.llm.storage import by_id, saved
 
 GOOD = 0.5
 
@@ -20,7 +20,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely bad than good.  Their source is the host, its language sections the paths."""
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
     judged = quality.quality(docs.withColumns({"host": F.col("source"), "path": F.col("lang")}), labels)
-    return docs.join(judged.where(F.col("quality") < GOOD).select("doc_id"), "doc_id", "left_anti")
+    return docs.join(by_id(judged.where(F.col("quality") < GOOD).select("doc_id")), "doc_id", "left_anti")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,13 +36,13 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of every group of near duplicates."""
     groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti")
+    return docs.join(by_id(groups.where(~F.col("kept")).select("doc_id")), "doc_id", "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
     found = contamination.contaminated(docs, spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    return docs.join(by_id(found.select("doc_id").distinct()), "doc_id", "left_anti")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

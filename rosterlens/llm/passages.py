@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.llm import text_arrays as ta
-from rosterlens.llm.storage import saved
+from rosterlens.llm.storage import by_id, saved
 from rosterlens.session import ship_package
 
 PASSAGE_WORDS = 50
@@ -126,7 +126,7 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
         "matches",
     )
     named = matches.select(F.explode(F.array("doc_id", "first_id")).alias("doc_id")).distinct()
-    needed = saved(texts.join(named, "doc_id", "left_semi"), "matched-texts")
+    needed = saved(texts.join(by_id(named), "doc_id", "left_semi"), "matched-texts")
     return (
         matches.join(needed, "doc_id")
         .join(needed.select(F.col("doc_id").alias("first_id"), F.col("text").alias("first_text")), "first_id")
@@ -173,6 +173,6 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     found = repeated_runs(documents).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("_runs"))
     rest = documents.drop("removed_words", "_runs")
     names = [c for c in rest.columns if c != "text"]
-    joined = rest.join(found, "doc_id", "left").select(*names, "text", "_runs")
+    joined = rest.join(by_id(found), "doc_id", "left").select(*names, "text", "_runs")
     schema = rest.select(*names, "text", F.lit(0).cast("long").alias("removed_words")).schema
     return joined.mapInArrow(_cut, schema).select(*rest.columns, "removed_words")
