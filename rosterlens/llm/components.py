@@ -22,7 +22,6 @@ def _stars(edges: DataFrame) -> DataFrame:
         .where("v > u")
         .select(F.col("v").alias("u"), F.col("m").alias("v"))
         .where("u > v")
-        .distinct()
     )
     down = large.groupBy("u").agg(F.min("v").alias("m"))
     return (
@@ -34,21 +33,23 @@ def _stars(edges: DataFrame) -> DataFrame:
     )
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, steps: int | None = None) -> DataFrame:
     """``(node, component)`` for every node of ``links (a, b)``.
 
     A component is named by its smallest node.  The steps repeat until the
-    edges are stars around those nodes, which a sum over all edges shows.
+    edges are stars around those nodes, which a sum over all edges shows.  After
+    ``steps`` steps, if given, a component may still have several names, and a
+    node may be listed with more than one.
     """
     edges = saved(
         links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "edges"
     )
     before = None
-    while True:
+    while steps is None or steps > 0:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
             break
-        before = state
+        before, steps = state, steps and steps - 1
         edges = saved(_stars(edges), "edges")
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()

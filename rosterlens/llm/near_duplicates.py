@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.llm import text_arrays as ta
 from rosterlens.llm.components import components
-from rosterlens.llm.storage import saved
+from rosterlens.llm.storage import by_id, saved
 from rosterlens.session import ship_package
 
 REGISTERS = 128
@@ -189,7 +189,7 @@ def _links(classes: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFr
     )
     shared = bands.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("least")).where("size > 1")
     members = saved(bands.join(shared, "bucket"), "members")
-    candidates = saved(texts.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"),
+    candidates = saved(texts.join(by_id(members.select(F.col("id").alias("doc_id")).distinct()), "doc_id", "left_semi"),
                        "candidate-texts")
     described = classes.select("id", "n", "registers")
 
@@ -213,8 +213,8 @@ def _links(classes: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFr
     links = saved(confirmed(tested), "links")
 
     # A bucket whose members are all in one component has nothing more to tell.  The first member has met all
-    # others, so two members are settled.
-    named = components(links)
+    # others, so two members are settled.  Names that are not final yet only cost some comparisons.
+    named = components(links, steps=1).groupBy("node").agg(F.min("component").alias("component"))
     placed = members.where("size > 2").join(named, members.id == named.node, "left").select(
         "bucket", "size", "id", F.coalesce("component", "id").alias("component")
     )
