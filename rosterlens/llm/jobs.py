@@ -36,7 +36,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def unique_passages(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the passages that earlier documents have."""
-    return passages.without_repeats(_table(spark, root, "documents")).select("doc_id", "removed_words", "text")
+    return passages.without_repeats(_table(spark, root, "documents").select("doc_id", "text"))
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
