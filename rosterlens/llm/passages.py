@@ -1,12 +1,13 @@
 """Repeated passages, found by winnowing over line hashes.
 
 Crawled text breaks its lines anywhere, so a line here is a run of ``LINE_WORDS``
-words, hashed at every word.  Of every window of neighbouring lines the one
-with the smallest hash is a fingerprint.  Two documents that share 50 words in
-a row share a whole window, and with it a fingerprint, wherever the passage
-stands in them.  Each fingerprint leads to the first document that has it; from
-there the match is extended word by word in both directions, and a run of 50
-words or more is deleted from the later document.
+words, hashed at every word.  Every window of ``PASSAGE_WORDS`` words belongs to the
+line with the smallest hash in it, so equal windows belong to equal lines.
+The neighbouring windows of one line form a stretch.  Most text has no line in common
+with any other and is done with at this point.  Of the rest, whole stretches are
+compared first, and single windows only where equal lines stand in different
+stretches.  Every stretch and window is compared with its first holder alone, which
+finds all repeats without pairing the holders.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,79 +29,72 @@ LINE_WORDS = 20
 WINDOW = PASSAGE_WORDS - LINE_WORDS + 1
 
 
-def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
-    """``pick`` over every ``size`` neighbours, by doubling."""
-    done = 1
-    while done < size:
-        step = min(done, size - done)
-        values = pick(values[:-step], values[step:])
+def _windows(words: ta.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For every window inside a text: its hash, its first word, the hash of its line and the line's place."""
+    lines, at = ta.rolling(words, LINE_WORDS)
+    if len(lines) < WINDOW:
+        return lines[:0], at[:0], lines[:0], at[:0]
+    least, place, done = lines, np.arange(len(lines)), 1
+    while done < WINDOW:
+        step = min(done, WINDOW - done)
+        left = least[:-step] < least[step:]  # of equal lines the last one counts
+        least, place = np.where(left, least[:-step], least[step:]), np.where(left, place[:-step], place[step:])
         done += step
-    return values
-
-
-def _fingerprints(words: ta.Words) -> tuple[np.ndarray, np.ndarray]:
-    """Window minima: hashes and the word where each line starts."""
-    hashes, at = ta.rolling(words, LINE_WORDS)
+    # Three lines cover a window.
+    window = lines[: len(least)]
+    for i in (LINE_WORDS, WINDOW - 1):
+        window = ta.mix(window, PASSAGE_WORDS) + lines[i : i + len(least)]
     row = words.row[at]
-    if len(hashes) < WINDOW:
-        return hashes[:0], at[:0]
-    least = _sliding(hashes, WINDOW, np.minimum)
-    least = np.where(row[: len(least)] == row[WINDOW - 1 :], least, 0)  # windows stay inside a text
-    edge = np.zeros(WINDOW - 1, np.uint64)
-    best = _sliding(np.concatenate((edge, least, edge)), WINDOW, np.maximum)
-    chosen = np.flatnonzero(best == hashes)
-    return hashes[chosen], at[chosen]
+    inside = np.flatnonzero(row[: len(least)] == row[WINDOW - 1 :])
+    return ta.mix(window[inside], PASSAGE_WORDS), at[inside], least[inside], place[inside]
 
 
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stretches of every text: line, hash, first word and number of windows."""
     for batch in batches:
         ids = batch.column("doc_id")
         for lo, _, data, offsets in ta.slices(batch.column("text")):
             words = ta.Words(data, offsets)
-            hashes, at = _fingerprints(words)
-            row = words.row[at]
-            # A line repeated inside one text is marked where it comes first.
-            order = np.lexsort((at, hashes, row))
-            new = np.ones(len(order), bool)
-            new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (row[order][1:] != row[order][:-1])
-            order = order[new]
+            window, at, line, place = _windows(words)
+            edges = np.flatnonzero(np.diff(place, prepend=-1, append=-1)) if len(place) else np.zeros(1, np.int64)
+            first, size = edges[:-1], np.diff(edges)
+            # A stretch is shorter than two windows, so its first and last window cover it.
+            stretch = ta.mix(ta.mix(window[first]) + window[edges[1:] - 1] + size.astype(np.uint64))
+            row = words.row[at[first]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[order].view(np.int64)), ids.take(pa.array(lo + row[order])),
-                 pa.array((at - words.first[row])[order].astype(np.int32))],
-                names=["line", "doc_id", "at"],
+                [pa.array(line[first].view(np.int64)), pa.array(stretch.view(np.int64)), ids.take(pa.array(lo + row)),
+                 pa.array((at[first] - words.first[row]).astype(np.int32)), pa.array(size.astype(np.int32))],
+                names=["line", "stretch", "doc_id", "at", "size"],
             )
 
 
-def _runs(own: np.ndarray, other: np.ndarray, at: np.ndarray, there: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Maximal equal runs of two word sequences through the given matches."""
-    for shift in np.unique(at - there).tolist():
-        lo, hi = max(0, shift), min(len(own), len(other) + shift)
-        differ = np.flatnonzero(own[lo:hi] != other[lo - shift : hi - shift]) + lo
-        edges = np.concatenate(([lo - 1], differ, [hi]))
-        for i in np.unique(np.searchsorted(edges, at[at - there == shift], "right")).tolist():
-            if 0 < i < len(edges) and edges[i] - edges[i - 1] > PASSAGE_WORDS:
-                yield int(edges[i - 1]) + 1, int(edges[i])
-
-
-def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def sequences(column: pa.Array) -> Iterator[np.ndarray]:
-        for _, _, data, offsets in ta.slices(column):
+def _open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The single windows of the stretches listed with each text."""
+    for batch in batches:
+        ids, listed = batch.column("doc_id"), batch.column("stretches")
+        for lo, hi, data, offsets in ta.slices(batch.column("text")):
             words = ta.Words(data, offsets)
-            yield from np.split(words.hash, words.first[1:-1])
+            window, at, _, _ = _windows(words)
+            own = listed.slice(lo, hi - lo)
+            row, stretches = pc.list_parent_indices(own).to_numpy(), own.flatten()
+            size = stretches.field("size").to_numpy()
+            within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+            row, place = np.repeat(row, size), np.repeat(stretches.field("at").to_numpy(), size) + within
+            found = window[np.searchsorted(at, words.first[row] + place)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found.view(np.int64)), ids.take(pa.array(lo + row)), pa.array(place.astype(np.int32))],
+                names=["window", "doc_id", "at"],
+            )
 
-    for batch in batches:
-        rows, starts, ends = [], [], []
-        matches = batch.column("matches")
-        for i, (own, other) in enumerate(zip(*(sequences(batch.column(c)) for c in ("text", "first_text")), strict=True)):
-            at = np.array([(m["at"], m["there"]) for m in matches[i].as_py()])
-            for start, end in _runs(own, other, at[:, 0], at[:, 1]):
-                rows.append(i)
-                starts.append(start)
-                ends.append(end)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())],
-            names=["doc_id", "start", "end"],
-        )
+
+def _with_first(places: DataFrame, *key: str) -> DataFrame:
+    """Add the first holder of each key, ``first_id`` and ``first_at``, and the number of ``holders``."""
+    first = (
+        places.groupBy(*key)
+        .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("holders"))
+        .select(*key, F.col("first.doc_id").alias("first_id"), F.col("first.at").alias("first_at"), "holders")
+    )
+    return places.join(first, [*key])
 
 
 def repeated_runs(documents: DataFrame) -> DataFrame:
@@ -110,42 +105,41 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
     ship_package(documents.sparkSession)
     texts = documents.select("doc_id", "text")
     kind = texts.schema["doc_id"].dataType.simpleString()
-    lines = saved(texts.mapInArrow(_mark, f"line long, doc_id {kind}, at int"), "lines")
-    first = (
-        lines.groupBy("line")
-        .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("documents"))
-        .where("documents > 1")
-        .select("line", F.col("first.doc_id").alias("first_id"), F.col("first.at").alias("there"))
+    marks = saved(texts.mapInArrow(_mark, f"line long, stretch long, doc_id {kind}, at int, size int"), "stretches")
+    shared = (
+        marks.groupBy("line")
+        .agg(F.count("*").alias("holders"), (F.min("stretch") < F.max("stretch")).alias("mixed"))
+        .where("holders > 1")
+        .drop("holders")
+    )
+    stretches = saved(_with_first(saved(marks.join(shared, "line"), "shared-stretches"), "line", "stretch"), "held-stretches")
+    # The first holder of a window stands in the first holder of a stretch.
+    single = (
+        stretches.where("mixed and doc_id = first_id and at = first_at")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("at", "size")).alias("stretches"))
+    )
+    windows = saved(
+        texts.join(by_id(single), "doc_id").mapInArrow(_open_windows, f"window long, doc_id {kind}, at int"), "windows"
     )
-    # The matches of two documents are at most as many as their lines.
-    matches = saved(
-        lines.join(first, "line")
-        .where("doc_id <> first_id")
-        .groupBy("doc_id", "first_id")
-        .agg(F.collect_list(F.struct("at", "there")).alias("matches")),
-        "matches",
+    held = stretches.drop("line", "stretch", "mixed", "holders").unionByName(
+        _with_first(windows, "window").where("holders > 1").drop("window", "holders").withColumn("size", F.lit(1))
     )
-    named = matches.select(F.explode(F.array("doc_id", "first_id")).alias("doc_id")).distinct()
-    needed = saved(texts.join(by_id(named), "doc_id", "left_semi"), "matched-texts")
-    return (
-        matches.join(needed, "doc_id")
-        .join(needed.select(F.col("doc_id").alias("first_id"), F.col("text").alias("first_text")), "first_id")
-        .mapInArrow(_extend, f"doc_id {kind}, start int, end int")
+    return held.where("doc_id <> first_id").select(
+        "doc_id", F.col("at").alias("start"), (F.col("at") + F.col("size") + (PASSAGE_WORDS - 1)).alias("end")
     )
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, removed = batch.column("text").to_pylist(), np.zeros(batch.num_rows, np.int64)
-        for i, runs in enumerate(batch.column("_runs").to_pylist()):
-            if not runs:
-                continue
+        found = batch.column("_runs")
+        for i in np.flatnonzero(found.is_valid()).tolist():
             data = texts[i].encode()
             words = ta.Words(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
             gone = np.zeros(len(words.hash) + 1, np.int64)
-            for run in runs:
-                gone[run["start"]] += 1
-                gone[run["end"]] -= 1
+            np.add.at(gone, found[i].values.field("start").to_numpy(), 1)
+            np.subtract.at(gone, found[i].values.field("end").to_numpy(), 1)
             gone = np.cumsum(gone)[:-1] > 0
             removed[i] = gone.sum()
             # A word goes with the white space behind it.

@@ -67,6 +67,19 @@ def test_passages_go_from_later_documents(documents):
     assert got[1].registers == "x"
 
 
+def test_passages_are_found_behind_partial_holders(documents):
+    rng = random.Random(7)
+    rows, want = [], {}
+    for i in range(0, 120, 4):
+        passage = rng.choices(WORDS, k=60)
+        parts = [passage[:40], passage[20:], passage, passage]
+        for j, part in enumerate(parts):
+            rows.append((i + j, " ".join(rng.choices(WORDS, k=30) + part + rng.choices(WORDS, k=30))))
+            want[i + j] = 60 if j == 3 else 0
+    got = {r.doc_id: r.removed_words for r in without_repeats(documents(rows)).collect()}
+    assert got == want
+
+
 def test_leaks_equal_exact_containment(spark, documents):
     rng = random.Random(6)
     items = [(i, " ".join(rng.choices(WORDS, k=rng.randrange(6, 40)))) for i in range(20)] + [(50, None), (51, "so short")]
