@@ -24,7 +24,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete passages that earlier documents have, and documents of which nothing is left."""
+    """Delete passages that stand earlier in the corpus, and documents of which nothing is left."""
     cut = passages.without_repeats(docs)
     changed = F.col("removed_words") > 0
     return cut.where(~changed | (F.trim("text") != "")).select(

@@ -35,7 +35,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unique_passages(spark: SparkSession, root: str) -> DataFrame:
-    """All documents without the passages that earlier documents have."""
+    """All documents without the passages that stand earlier in the corpus."""
     return passages.without_repeats(_table(spark, root, "documents").select("doc_id", "text"))
 
 

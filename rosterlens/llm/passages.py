@@ -98,9 +98,10 @@ def _with_first(places: DataFrame, *key: str) -> DataFrame:
 
 
 def repeated_runs(documents: DataFrame) -> DataFrame:
-    """``doc_id, start, end``: runs of words that an earlier document has too.
+    """``doc_id, start, end``: runs of words that stand earlier in the corpus too.
 
-    Earlier means a smaller ``doc_id``.  Runs of one document may overlap.
+    Earlier means a smaller ``doc_id``, or a smaller place in the same text.
+    Runs of one document may overlap.
     """
     ship_package(documents.sparkSession)
     texts = documents.select("doc_id", "text")
@@ -125,8 +126,10 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
     held = stretches.drop("line", "stretch", "mixed", "holders").unionByName(
         _with_first(windows, "window").where("holders > 1").drop("window", "holders").withColumn("size", F.lit(1))
     )
-    return held.where("doc_id <> first_id").select(
-        "doc_id", F.col("at").alias("start"), (F.col("at") + F.col("size") + (PASSAGE_WORDS - 1)).alias("end")
+    # Where a passage overlaps its own first copy, that copy stays whole.
+    start = F.when(F.col("doc_id") == F.col("first_id"), F.greatest("at", F.col("first_at") + PASSAGE_WORDS)).otherwise(F.col("at"))
+    return held.where("doc_id <> first_id or at <> first_at").select(
+        "doc_id", start.alias("start"), (F.col("at") + F.col("size") + (PASSAGE_WORDS - 1)).alias("end")
     )
 
 
@@ -156,13 +159,13 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
-    """``documents`` without the passages that earlier documents have.
+    """``documents`` without the passages that stand earlier in the corpus.
 
     Needs ``doc_id`` (unique) and ``text``.  Words are compared without regard
-    to the case of A-Z and to white space.  A passage repeated inside one
-    document stays, and so do null, empty and short texts.  All columns are
-    kept; ``removed_words`` is added as the last one, in place of any such
-    column.  A text may be left empty.
+    to the case of A-Z and to white space.  Of a passage repeated inside one
+    document the first copy stays; null, empty and short texts stay as they are.
+    All columns are kept; ``removed_words`` is added as the last one, in place of
+    any such column.  A text may be left empty.
     """
     found = repeated_runs(documents).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("_runs"))
     rest = documents.drop("removed_words", "_runs")

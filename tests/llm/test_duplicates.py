@@ -80,6 +80,23 @@ def test_passages_are_found_behind_partial_holders(documents):
     assert got == want
 
 
+def test_every_copy_but_the_first_goes(documents):
+    rng = random.Random(8)
+    passage, other = rng.choices(WORDS, k=55), rng.choices(WORDS, k=70)
+    own = [rng.choices(WORDS, k=30) for _ in range(6)]
+    rows = [
+        (1, " ".join(own[0] + passage + own[1])),
+        (2, " ".join(own[2] + passage + own[3] + passage + own[4])),
+        (3, " ".join(other + own[5] + other)),
+        (4, "again " * 500),
+        (5, " ".join(f"beat{i % 7}" for i in range(300))),
+    ]
+    got = {r.doc_id: r for r in without_repeats(documents(rows)).collect()}
+    assert [got[i].removed_words for i in range(1, 6)] == [0, 110, 70, 450, 250]
+    assert got[2].text.split() == own[2] + own[3] + own[4]
+    assert got[3].text.split() == other + own[5]
+
+
 def test_leaks_equal_exact_containment(spark, documents):
     rng = random.Random(6)
     items = [(i, " ".join(rng.choices(WORDS, k=rng.randrange(6, 40)))) for i in range(20)] + [(50, None), (51, "so short")]
