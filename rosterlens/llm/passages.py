@@ -87,14 +87,19 @@ def _open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
-def _with_first(places: DataFrame, *key: str) -> DataFrame:
-    """Add the first holder of each key, ``first_id`` and ``first_at``, and the number of ``holders``."""
+def _with_first(places: DataFrame, *key: str, least: int = 1) -> DataFrame:
+    """Add ``first_id`` and ``first_at``, the first holder of each key, where at least ``least`` places hold it.
+
+    The first holders are saved, as Spark splits the places of a frequent key
+    only if no aggregate stands between the shuffle and the join.
+    """
     first = (
         places.groupBy(*key)
         .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("holders"))
-        .select(*key, F.col("first.doc_id").alias("first_id"), F.col("first.at").alias("first_at"), "holders")
+        .where(F.col("holders") >= least)
+        .select(*key, F.col("first.doc_id").alias("first_id"), F.col("first.at").alias("first_at"))
     )
-    return places.join(first, [*key])
+    return places.join(saved(first, "first-holders"), [*key])
 
 
 def repeated_runs(documents: DataFrame) -> DataFrame:
@@ -113,7 +118,8 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
         .where("holders > 1")
         .drop("holders")
     )
-    stretches = saved(_with_first(saved(marks.join(shared, "line"), "shared-stretches"), "line", "stretch"), "held-stretches")
+    common = saved(marks.join(saved(shared, "shared-lines"), "line"), "shared-stretches")
+    stretches = saved(_with_first(common, "line", "stretch"), "held-stretches")
     # The first holder of a window stands in the first holder of a stretch.
     single = (
         stretches.where("mixed and doc_id = first_id and at = first_at")
@@ -123,8 +129,8 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
     windows = saved(
         texts.join(by_id(single), "doc_id").mapInArrow(_open_windows, f"window long, doc_id {kind}, at int"), "windows"
     )
-    held = stretches.drop("line", "stretch", "mixed", "holders").unionByName(
-        _with_first(windows, "window").where("holders > 1").drop("window", "holders").withColumn("size", F.lit(1))
+    held = stretches.drop("line", "stretch", "mixed").unionByName(
+        _with_first(windows, "window", least=2).drop("window").withColumn("size", F.lit(1))
     )
     # Where a passage overlaps its own first copy, that copy stays whole.
     start = F.when(F.col("doc_id") == F.col("first_id"), F.greatest("at", F.col("first_at") + PASSAGE_WORDS)).otherwise(F.col("at"))
