@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import LISTS, USER_PORTALS, USER_PROFILE, USERS, make_directory
+from tests.conftest import LISTS, USER_PORTALS, USER_PROFILE, USERS, make_directory
 
 from rosterlens.operators import profiles, reports
 
