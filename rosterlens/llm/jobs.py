@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.llm import byte_pairs, contamination, languages, passages, top_scores, toxicity
+from rosterlens.llm import byte_pairs, contamination, languages, passages, quality_rules, top_scores, toxicity
 from rosterlens.llm import near_duplicates as near
 from rosterlens.llm import quality as sites
 from rosterlens.llm import shards as kd
@@ -91,3 +91,10 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four-word shingles at a similarity of 0.8 or more."""
     return near.near_duplicates(_table(spark, root, "documents"), k=4, percent=80)
+
+
+def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """All documents with their counts of words, symbols and lines, and whether they pass the quality rules."""
+    return quality_rules.judged(_table(spark, root, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
