@@ -33,7 +33,8 @@ _BREAK = re.compile(
     re.I,
 )
 _TAG = re.compile(r"</?[a-z!?](?:[^<>\"']|\"[^\"]*\"|'[^']*')*>", re.I)
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
+_TITLE = re.compile(r"<title\b[^<>]*>", re.I)
+_TITLE_END = re.compile(r"</title", re.I)
 _LINK = re.compile(r"<a\s(?:[^<>]*?\s)?href\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
@@ -48,13 +49,19 @@ def plain_text(page: str) -> str:
     return "\n".join(line for part in text.split("\n") if (line := " ".join(part.split())))
 
 
+def page_title(page: str) -> str | None:
+    """The text of the first title, if that ends."""
+    start = _TITLE.search(page)
+    end = _TITLE_END.search(page, start.end()) if start else None
+    return " ".join(html.unescape(page[start.end() : end.start()]).split()) if end else None
+
+
 def _records(response: dict) -> Iterator[dict]:
     page, source = response["payload"] or "", response["record_id"] or ""
-    title = _TITLE.search(page)
     ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {kind}')}>" for kind in ("metadata", "conversion")}
     payload_digest = response["payload_digest"] or digest(page.encode())
     described = {
-        "title": " ".join(html.unescape(title[1]).split()) if title else None,
+        "title": page_title(page),
         "links": [html.unescape(next(filter(None, m.groups()), "")) for m in _LINK.finditer(page)],
         "payload_digest": payload_digest,
         "payload_length": len(page.encode()),

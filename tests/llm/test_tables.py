@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import json
 import random
+import time
 from collections import defaultdict
 
 from rosterlens.llm.shards import shards
 from rosterlens.llm.top_scores import quantised, top_scores
-from rosterlens.llm.warc import derivatives, digest
+from rosterlens.llm.warc import derivatives, digest, page_title
 
 
 def test_top_scores_equal_all_products(spark):
@@ -57,3 +58,10 @@ def test_archive_records_refer_to_their_response(spark):
     assert about.source_headers == "HTTP/1.1 200 OK" and about.source_digest == digest(page.encode())
     assert got[2, "conversion"].content == "" and got[2, "metadata"].source_digest == "sha1:GIVEN"
     assert not derivatives(table.limit(0), "id").collect()
+
+
+def test_unclosed_titles_take_no_time():
+    start = time.perf_counter()
+    assert page_title("<title>" * 150_000) is None and page_title("<title " * 150_000) is None
+    assert page_title("<p><TITLE x='1'>A\n &lt; B</title></title>") == "A < B"
+    assert time.perf_counter() - start < 2
