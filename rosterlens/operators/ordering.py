@@ -10,6 +10,7 @@ instead (``number_rows``), which range-partitions on the full sort key.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -141,6 +142,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a table in the checkpoint directory and read it.
+
+    Unlike a checkpoint, a table tells later plans its size, so that small ones are
+    broadcast and large ones are not.
+    """
+    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/rosterlens/step-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def number_rows(
     rows: DataFrame,
     order: list[Column],

@@ -9,24 +9,24 @@ each result set is computed once:
 
 1. **Term matching without a cross join.**  Each distinct term names the
    short literal pieces a matching value must contain (``index_keys``: a
-   prefix, an n-gram, or the characters of a leading class).  Account fields
-   and resolved profile values emit the same kinds of keys, the two sides
-   are equi-joined on (family, key), and only those candidates are tested.
-   Each distinct value is tested once and joined back to its rows; simple
-   terms (exact, prefix, suffix, contains) use string functions and the rest
-   an anchored regex.  A term with no literal at all ("%", "_%") keys on a
-   constant, which is exactly the set of values it matches.
+   prefix, an n-gram, or the characters of a leading class).  The distinct
+   values of account fields and profiles emit the same kinds of keys, the two
+   sides are equi-joined on (family, key), and only those candidates are tested.
+   Simple terms (exact, prefix, suffix, contains) use string functions and the
+   rest an anchored regex.  A term with no literal at all ("%", "_%") keys on a
+   constant, which is exactly the set of values it matches.  Matches are stored
+   and joined back to the rows that hold each value.
 2. **Result rows per signature** come from equi-joins on term, portal and
    ``user_id``: listings join memberships by portal; searches join the hit
    users; flags are tested per signature after the join.
-3. **Numbering** uses the distributed ``number_rows`` grouped by signature,
-   so a signature holding most of a portal spans many tasks.  Direction is
-   a per-row value, so ascending and descending keys sit in separate
-   columns of one static order.
-4. **Pages**: each request expands into its own positions only, capped by
-   the signature's total, and equi-joins the numbered rows on (signature,
-   row number).  The output grows with the pages asked for, not with
-   requests times rows.
+3. **Numbering follows the deepest page asked for.**  The rows of a signature
+   are dealt into slices by user; each slice counts its rows, which gives the
+   total, and keeps only as many of its first ones as the deepest page reaches.
+   ``number_rows`` numbers what is left, so a signature that holds most of a
+   portal spans many tasks.  Direction is a per-row value, so ascending and
+   descending keys sit in separate columns of one static order.
+4. **Pages**: a row's number and a page size give the page it stands on, so
+   rows meet the requests in an equi-join on (signature, size, page).
 """
 
 from __future__ import annotations
@@ -35,12 +35,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from rosterlens.functions import patterns
 from rosterlens.functions.text import fold, non_blank
-from rosterlens.operators.ordering import number_rows
+from rosterlens.operators.ordering import number_rows, stored
 from rosterlens.plans.directory import PAGE_COLUMNS, resolved_profile
-from rosterlens.session import checkpoint_root, ship_package
+from rosterlens.session import ship_package
 from rosterlens.sources.tables import Directory, distinct_requests
 
 SORT_CANON = ["Joined", "Email", "DisplayName", "UserName", "Priority", "Modified"]
@@ -138,17 +139,16 @@ def normalise_requests(requests: DataFrame) -> DataFrame:
         F.when(is_search, term).alias("term"),
         F.when(~no_term, sort).alias("sort_key"),
         F.when(~no_term, F.col("sort_ascending")).alias("ascending"),
-        (index * size + 1).alias("first_row"),
-        ((index + 1) * size).alias("last_row"),
+        index.alias("page_index"),
+        size.alias("page_size"),
         empty_page(F.col("page_index"), F.col("page_size")).alias("empty_page"),
     )
 
 
 def signatures(normalised: DataFrame) -> DataFrame:
-    """Distinct signatures with a stable id, frozen by a checkpoint."""
+    """Distinct signatures with a stable id, frozen as a table."""
     distinct = normalised.select(*SIGNATURE).distinct()
-    checkpoint_root(normalised.sparkSession)
-    return distinct.withColumn("sig_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    return stored(distinct.withColumn("sig_id", F.monotonically_increasing_id()))
 
 
 def _attach_signature(normalised: DataFrame, sigs: DataFrame) -> DataFrame:
@@ -207,11 +207,12 @@ def _family_keys(value: Column, family: str) -> Column:
             F.array().cast("array<string>")
         )
     else:
-        starts = F.sequence(F.lit(1), F.length(value) - F.lit(n - 1))
-        grams = F.transform(starts, lambda i: F.substring(value, i, n))
-        keys = F.when(F.length(value) >= n, F.array_distinct(grams)).otherwise(
-            F.array().cast("array<string>")
-        )
+        # A substring is found by counting from the start, so long texts are taken apart just once.
+        grams = F.regexp_extract_all(value, F.lit("(?s)(.)"))
+        for k in range(1, n):
+            later = F.regexp_extract_all(F.substring(value, k + 1, F.length(value)), F.lit("(?s)(.)"))
+            grams = F.zip_with(grams, later, lambda a, b: F.concat(a, b))
+        keys = F.array_distinct(F.filter(grams, lambda g: g.isNotNull()))
     return F.transform(keys, lambda k: F.struct(F.lit(family).alias("family"), k.alias("key")))
 
 
@@ -263,36 +264,37 @@ def account_values(users: DataFrame) -> DataFrame:
 
 
 def profile_values(profile: DataFrame) -> DataFrame:
-    """Distinct non-blank resolved values: (user_id, portal_id, v)."""
+    """Distinct non-blank resolved values: (user_id, portal_id, definition_id, v)."""
     return (
         profile.where(non_blank("property_value"))
-        .select("user_id", "portal_id", F.lower("property_value").alias("v"))
+        .select("user_id", "portal_id", "definition_id", F.lower("property_value").alias("v"))
         .distinct()
     )
 
 
+def _tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def term_hits(directory: Directory, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Account hits (term, user_id, is_superuser) and profile hits (term, user_id, portal_id).
+    """Account hits (term, user_id, is_superuser) and profile hits (term, user_id, portal_id, definition_id).
 
     Each distinct lower-cased value is tested once: names, locales, countries
     and codes repeat across many users, and Spark compiles a per-row regex
-    for every candidate.  The (term, value) matches are then joined back to
-    the rows holding each value.
+    for every candidate.  The (term, value) matches are stored and then joined
+    back to the rows holding each value.
     """
-    keys = term_keys(terms).where(F.col("family") != F.lit("none"))
+    keys = stored(term_keys(terms).where(F.col("family") != F.lit("none")))
     # At most len(FAMILIES) rows: which key kinds the values must emit.
     families = sorted(r.family for r in keys.select("family").distinct().collect())
     accounts = account_values(directory.users)
-    account_matches = match_values(accounts.select("v").distinct(), keys, families)
-    account_hits = (
-        accounts.join(account_matches, "v").select("term", "user_id", "is_superuser").distinct()
-    )
     profiles = profile_values(resolved_profile(directory))
-    profile_matches = match_values(profiles.select("v").distinct(), keys, families)
-    profile_hits = (
-        profiles.join(profile_matches, "v").select("term", "user_id", "portal_id").distinct()
-    )
-    return account_hits, profile_hits
+    # Testing costs far more than reading, so the values are dealt to all tasks whatever their size.
+    values = accounts.select("v").union(profiles.select("v")).distinct().repartition(_tasks(terms))
+    matches = stored(match_values(values, keys, families))
+    account_hits = accounts.join(matches, "v").select("term", "user_id", "is_superuser").distinct()
+    profile_hits = profiles.join(matches, "v").select("term", "user_id", "portal_id", "definition_id").distinct()
+    return stored(account_hits), stored(profile_hits)
 
 
 # ------------------------------------------------------------ result rows
@@ -315,8 +317,13 @@ OUT_USER = ["user_id", "username", "display_name", "email", "created_on", "is_su
 SIG_ORDER = ["branch", "sort_key", "ascending"]
 
 
+# What the rows of a result carry of their users: what flags and sort orders need, folded once for each user.
+ROW_USER = ["user_id", "is_superuser", "last_modified_on", "email_key", "display_name_key", "username_key"]
+
+
 def _users(directory: Directory) -> DataFrame:
-    return directory.users.select(*OUT_USER, F.col("is_deleted").alias("user_deleted"))
+    keys = [fold(c).alias(f"{c}_key") for c in ("email", "display_name", "username")]
+    return directory.users.select(*ROW_USER[:3], *keys, F.col("is_deleted").alias("user_deleted"))
 
 
 def _memberships(directory: Directory) -> DataFrame:
@@ -345,7 +352,7 @@ def list_superuser_rows(directory: Directory, sigs: DataFrame) -> DataFrame:
         "code", _flag_codes(F.col("user_deleted"))
     )
     return s.join(users, "code").select(
-        "sig_id", *SIG_ORDER, *OUT_USER,
+        "sig_id", *SIG_ORDER, *ROW_USER,
         F.col("user_deleted").alias("is_deleted"),
         F.lit(True).alias("authorised"),
     )
@@ -370,7 +377,7 @@ def list_portal_rows(directory: Directory, sigs: DataFrame) -> DataFrame:
     )
     keep = _superusers_ok("superusers")
     return joined.where(keep).select(
-        "sig_id", *SIG_ORDER, *OUT_USER,
+        "sig_id", *SIG_ORDER, *ROW_USER,
         F.col("member_deleted").alias("is_deleted"),
         F.col("member_authorised").alias("authorised"),
     )
@@ -403,7 +410,7 @@ def search_superuser_rows(directory, sigs, account_hits, profile_hits) -> DataFr
         _users(directory), "user_id"
     )
     return joined.where(_user_flag_ok("is_deleted", "user_deleted")).select(
-        "sig_id", *SIG_ORDER, *OUT_USER,
+        "sig_id", *SIG_ORDER, *ROW_USER,
         F.col("user_deleted").alias("is_deleted"),
         F.lit(True).alias("authorised"),
     )
@@ -433,7 +440,7 @@ def search_portal_rows(directory, sigs, account_hits, profile_hits) -> DataFrame
         & _superusers_ok("arg_superusers")
     )
     return joined.where(keep).select(
-        "sig_id", *SIG_ORDER, *OUT_USER,
+        "sig_id", *SIG_ORDER, *ROW_USER,
         F.col("member_deleted").alias("is_deleted"),
         F.col("member_authorised").alias("authorised"),
     )
@@ -470,10 +477,10 @@ def _order_columns(rows: DataFrame) -> DataFrame:
     sort = F.col("sort_key")
     is_listing = F.col("branch").isin(LIST_SUPER, LIST_PORTAL)
     string_key = (
-        F.when(sort == "Email", fold("email"))
-        .when(sort == "DisplayName", fold("display_name"))
-        .when(sort == "UserName", fold("username"))
-        .when((sort == "Priority") & is_listing, fold("username"))
+        F.when(sort == "Email", F.col("email_key"))
+        .when(sort == "DisplayName", F.col("display_name_key"))
+        .when(sort == "UserName", F.col("username_key"))
+        .when((sort == "Priority") & is_listing, F.col("username_key"))
     )
     number_key = F.when(sort == "Joined", F.col("user_id"))
     # The zone-less time itself: a conversion would depend on the session's time zone.
@@ -515,8 +522,20 @@ def row_order() -> list[Column]:
 
 
 def numbered_signatures(directory: Directory, sigs: DataFrame) -> DataFrame:
-    rows = _order_columns(signature_rows(directory, sigs))
-    return number_rows(rows, row_order(), groups=["sig_id"])
+    """The first ``deepest`` rows of every signature, numbered, each with the total of all its rows."""
+    rows = _order_columns(signature_rows(directory, sigs)).join(sigs.select("sig_id", "deepest"), "sig_id")
+    # As many slices as tasks, so that none holds more of a large result than its share.
+    slices = _tasks(sigs)
+    slice_ = Window.partitionBy("sig_id", "slice")
+    kept = (
+        rows.withColumn("slice", F.pmod(F.hash("user_id"), F.lit(slices)))
+        .repartition(slices, "sig_id", "slice")
+        .withColumns({"place": F.row_number().over(slice_.orderBy(*row_order())), "held": F.count(F.lit(1)).over(slice_)})
+        .where(F.col("place") <= F.col("deepest"))
+    )
+    numbered = number_rows(kept, row_order(), groups=["sig_id"])
+    totals = numbered.where("place = 1").groupBy("sig_id").agg(F.sum("held").alias("total_count"))
+    return numbered.where(F.col("row_number") <= F.col("deepest")).select("sig_id", "row_number", *ROW_COLUMNS).join(totals, "sig_id")
 
 
 def _prepared(directory: Directory, requests: DataFrame):
@@ -526,30 +545,18 @@ def _prepared(directory: Directory, requests: DataFrame):
     return with_sig, sigs
 
 
-def _totals(numbered: DataFrame) -> DataFrame:
-    return numbered.groupBy("sig_id").agg(F.count(F.lit(1)).alias("total_count"))
-
-
 def answer_search_requests(directory: Directory, requests: DataFrame) -> DataFrame:
     """Every request's page: request_id, row_number, the nine page columns."""
     with_sig, sigs = _prepared(directory, requests)
-    numbered = numbered_signatures(directory, sigs)
-    totals = _totals(numbered)
-    wanted = (
-        with_sig.where(~F.col("empty_page"))
-        .join(totals, "sig_id")
-        .where(F.col("first_row") <= F.col("total_count"))
-        .select(
-            "request_id",
-            "sig_id",
-            "total_count",
-            F.explode(
-                F.sequence(F.col("first_row"), F.least(F.col("last_row"), F.col("total_count")))
-            ).alias("row_number"),
-        )
-    )
-    accounts = directory.users.select(*OUT_USER)
-    page_rows = wanted.join(numbered, ["sig_id", "row_number"]).join(accounts, "user_id")
+    wanted = with_sig.where(~F.col("empty_page")).select("request_id", "sig_id", "page_size", "page_index")
+    last_row = (F.col("page_index") + 1) * F.col("page_size")
+    sizes = stored(wanted.groupBy("sig_id", "page_size").agg(F.max(last_row).alias("last_row")))
+    deepest = sizes.groupBy("sig_id").agg(F.max("last_row").alias("deepest"))
+    numbered = numbered_signatures(directory, stored(sigs.join(deepest, "sig_id")))
+    paged = numbered.join(sizes, "sig_id").where(F.col("row_number") <= F.col("last_row")).withColumn(
+        "page_index", F.expr("(row_number - 1) div page_size")
+    )
+    page_rows = paged.join(wanted, ["sig_id", "page_size", "page_index"]).join(directory.users.select(*OUT_USER), "user_id")
     return page_rows.select(
         "request_id",
         "row_number",
@@ -561,7 +568,7 @@ def answer_search_requests(directory: Directory, requests: DataFrame) -> DataFra
 def search_request_totals(directory: Directory, requests: DataFrame) -> DataFrame:
     """Every request's total result size, whatever page it asked for."""
     with_sig, sigs = _prepared(directory, requests)
-    totals = _totals(signature_rows(directory, sigs))
+    totals = signature_rows(directory, sigs).groupBy("sig_id").agg(F.count(F.lit(1)).alias("total_count"))
     return with_sig.join(totals, "sig_id", "left").select(
         "request_id", F.coalesce("total_count", F.lit(0)).cast("long").alias("total_count")
     )
