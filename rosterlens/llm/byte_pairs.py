@@ -10,15 +10,21 @@ slice of the corpus and remembered, within a bound, for the slices that follow.
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 import os
+import re
+from array import array
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from rosterlens.llm import text_arrays as ta
@@ -27,7 +33,12 @@ from rosterlens.session import ship_package
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The public split pattern of the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same for texts of ASCII characters alone, which the standard library splits faster.
+ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
+# How many pieces an encoder remembers before it sets those aside that are not met again.
 REMEMBERED = 400_000
+# Bits that hold a token id.
+SHIFT = 24
 
 
 def read_ranks(path: str | None = None) -> list[bytes]:
@@ -48,83 +59,94 @@ class MergeReplay:
     """Encodes pieces of text; a piece is never merged with its neighbours."""
 
     def __init__(self, tokens: list[bytes]):
-        self.tokens = tokens
-        self.ranks = {token: rank for rank, token in enumerate(tokens)}
-        self.single = [self.ranks[bytes([b])] for b in range(256)]
-        self.pairs: dict[tuple[int, int], int] = {}
-        self.known: dict[str, list[int]] = {}
-
-    def _merge_rank(self, left: int, right: int) -> int:
-        """The token that a pair makes, or -1."""
-        rank = self.pairs.get((left, right))
-        if rank is None:
-            if len(self.pairs) >= REMEMBERED:
-                self.pairs.clear()
-            rank = self.pairs[left, right] = self.ranks.get(self.tokens[left] + self.tokens[right], -1)
-        return rank
+        ranks = {token: rank for rank, token in enumerate(tokens)}
+        self.single = [ranks[bytes([b])] for b in range(256)]
+        # The token that a pair makes, by both of its tokens.
+        self.merges = {
+            ranks[token[:i]] << SHIFT | ranks[token[i:]]: rank
+            for rank, token in enumerate(tokens) for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks
+        }
+        # The ids of each piece, as 32-bit numbers.
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.split = regex.compile(PATTERN).findall
+        self.split_ascii = re.compile(ASCII_PATTERN, re.ASCII).findall
 
     def replay(self, pieces: list[bytes]) -> list[list[int]]:
         """Encode pieces together, merge by merge."""
-        single, merge_rank = self.single, self._merge_rank
-        token = [single[b] for piece in pieces for b in piece]
-        starts = [0]
-        for piece in pieces:
-            starts.append(starts[-1] + len(piece))
+        single, merge = self.single, self.merges.get
+        joined = b"".join(pieces)
+        token = [single[b] for b in joined]
+        starts = [0, *accumulate(map(len, pieces))]
         following = list(range(1, len(token) + 1))
         before = list(range(-1, len(token) - 1))
         for lo, hi in zip(starts[:-1], starts[1:], strict=True):
             if hi > lo:
                 before[lo] = following[hi - 1] = -1
-        places: dict[int, list[int]] = {}
-        for i, j in enumerate(following):
-            if j > 0 and (rank := merge_rank(token[i], token[j])) >= 0:
-                places.setdefault(rank, []).append(i)
+        places: defaultdict[int, list[int]] = defaultdict(list)
+        for i, (left, right) in enumerate(pairwise(token)):
+            if (rank := merge(left << SHIFT | right, -1)) >= 0 and following[i] >= 0:
+                places[rank].append(i)
         waiting = list(places)
         heapq.heapify(waiting)
         while waiting:
             rank = heapq.heappop(waiting)
             held = -1
-            for i in sorted(places.pop(rank, ())):
+            for i in sorted(places.pop(rank)):
                 j = following[i]
-                if token[i] < 0 or j < 0 or merge_rank(token[i], token[j]) != rank:
+                if j < 0 or token[i] < 0 or merge(token[i] << SHIFT | token[j], -1) != rank:
                     continue
                 if i < held:  # an earlier merge of this piece comes first
                     if rank not in places:
-                        places[rank] = []
                         heapq.heappush(waiting, rank)
                     places[rank].append(i)
                     continue
                 token[i], token[j] = rank, -1
                 after = following[i] = following[j]
+                left = before[i]
                 if after >= 0:
                     before[after] = i
-                for left, right in ((before[i], i), (i, after)):
-                    if left < 0 or right < 0 or (new := merge_rank(token[left], token[right])) < 0:
-                        continue
+                    if (new := merge(rank << SHIFT | token[after], -1)) >= 0:
+                        if new not in places:
+                            heapq.heappush(waiting, new)
+                        places[new].append(i)
+                        if new < rank:
+                            held = starts[bisect_right(starts, i)]
+                if left >= 0 and (new := merge(token[left] << SHIFT | rank, -1)) >= 0:
                     if new not in places:
-                        places[new] = []
                         heapq.heappush(waiting, new)
                     places[new].append(left)
                     if new < rank:
                         held = starts[bisect_right(starts, i)]
         return [[t for t in token[lo:hi] if t >= 0] for lo, hi in zip(starts[:-1], starts[1:], strict=True)]
 
-    def encode(self, texts: list[str]) -> tuple[list[int], list[int]]:
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, list[int]]:
         """All token ids of the texts, and how many each text has."""
-        split = regex.compile(PATTERN).findall
-        pieces = [split(text) for text in texts]
-        new = list({piece for text in pieces for piece in text}.difference(self.known))
+        pieces = [self.split_ascii(text) if text.isascii() else self.split(text) for text in texts]
+        new = set().union(*pieces).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list({piece for text in pieces for piece in text})
-        self.known.update(zip(new, self.replay([piece.encode() for piece in new]), strict=True))
-        known, ids, counts = self.known, [], []
-        for text in pieces:
-            size = len(ids)
-            for piece in text:
-                ids += known[piece]
-            counts.append(len(ids) - size)
-        return ids, counts
+            self.older, self.known = self.known, {}
+            new = set().union(*pieces)
+        self.known.update((piece, self.older[piece]) for piece in new.intersection(self.older))
+        new = list(new.difference(self.older))
+        for piece, ids in zip(new, self.replay([piece.encode() for piece in new]), strict=True):
+            self.known[piece] = array("i", ids).tobytes()
+        encoded = [b"".join(map(self.known.__getitem__, text)) for text in pieces]
+        return np.frombuffer(b"".join(encoded), np.int32), [len(ids) // 4 for ids in encoded]
+
+
+class _Worker:
+    """What this Python worker keeps for its later tasks: the last encoder it used."""
+
+    name = ""
+    replay: MergeReplay
+
+
+def _encoder(name: str, tokens: Broadcast) -> MergeReplay:
+    if _Worker.name != name:
+        _Worker.replay = MergeReplay(tokens.value)
+        _Worker.name = name
+    return _Worker.replay
 
 
 def _with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
@@ -140,16 +162,18 @@ def encode(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """
     spark = documents.sparkSession
     ship_package(spark)
-    tokens = spark.sparkContext.broadcast(read_ranks(vocabulary))
+    ranks = read_ranks(vocabulary)
+    name = hashlib.sha256(b" ".join(map(base64.b64encode, ranks))).hexdigest()
+    tokens = spark.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        replay = MergeReplay(tokens.value)
+        replay = _encoder(name, tokens)
         for batch in batches:
             texts = pc.fill_null(batch.column("text"), "")
             for lo, hi, _, _ in ta.slices(texts):
                 ids, counts = replay.encode(texts.slice(lo, hi - lo).to_pylist())
                 offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.array(ids, np.int32)))
+                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
                 yield _with_column(batch.slice(lo, hi - lo), "token_ids", lists)
 
     rest = documents.drop("token_ids")
@@ -164,11 +188,15 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     shared = spark.sparkContext.broadcast(read_ranks(vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = shared.value
+        tokens = pa.array(shared.value, pa.large_binary())
         for batch in batches:
-            out = [b"".join([tokens[i] for i in ids.tolist()]) if ids is not None else b""
-                   for ids in (x.values.to_numpy() if x.is_valid else None for x in batch.column("token_ids"))]
-            yield _with_column(batch, "decoded", pa.array(out, pa.binary()))
+            lists = batch.column("token_ids")
+            # The tokens of all rows one after another; a row ends where its last token does.
+            ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy()))
+            _, offsets, data = tokens.take(lists.flatten()).buffers()
+            at = np.frombuffer(offsets, np.int64)[ends]
+            out = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(at), data])
+            yield _with_column(batch, "decoded", out.cast(pa.binary()))
 
     rest = encoded.drop("decoded")
     schema = rest.limit(0).selectExpr("*", "cast(null as binary) as decoded").schema
