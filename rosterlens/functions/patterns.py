@@ -161,20 +161,8 @@ def _class_chars(body: str) -> list[str] | None:
     return unique if 0 < len(unique) <= MAX_CLASS_KEYS else None
 
 
-# Key families, from most to least selective.  "p<n>" keys are the first n
-# characters of a value, "g<n>" keys any n consecutive characters, and "all"
-# is one key every value carries (for terms with no literal anchor).
-FAMILIES = ("p3", "g3", "p2", "g2", "p1", "g1", "all")
-
-
-def index_keys(folded_term: str) -> tuple[str, list[str]]:
-    """A key family and the keys of which a matching value has at least one.
-
-    A term that can match nothing returns ("none", []).
-    """
-    tokens = _tokens(folded_term)
-    if tokens is None:
-        return "none", []
+def _literal_runs(tokens) -> list[tuple[int, str]]:
+    """Each stretch of adjoining literal characters with the token it starts at."""
     runs: list[tuple[int, str]] = []
     current: list[str] = []
     start = 0
@@ -189,7 +177,36 @@ def index_keys(folded_term: str) -> tuple[str, list[str]]:
             current = []
     if current:
         runs.append((start, "".join(current)))
+    return runs
+
 
+def stored_keys(folded_term: str) -> tuple[str | None, list[str]]:
+    """What every matching value has in the match index.
+
+    The term's literal start, up to three characters (None without one), and
+    each run of three adjoining literal characters.
+    """
+    runs = _literal_runs(_tokens(folded_term) or [])
+    start = runs[0][1][:KEY_LENGTH] if runs and runs[0][0] == 0 else None
+    grams = {text[i : i + KEY_LENGTH] for _, text in runs for i in range(len(text) - KEY_LENGTH + 1)}
+    return start, sorted(grams)
+
+
+# Key families, from most to least selective.  "p<n>" keys are the first n
+# characters of a value, "g<n>" keys any n consecutive characters, and "all"
+# is one key every value carries (for terms with no literal anchor).
+FAMILIES = ("p3", "g3", "p2", "g2", "p1", "g1", "all")
+
+
+def index_keys(folded_term: str) -> tuple[str, list[str]]:
+    """A key family and the keys of which a matching value has at least one.
+
+    A term that can match nothing returns ("none", []).
+    """
+    tokens = _tokens(folded_term)
+    if tokens is None:
+        return "none", []
+    runs = _literal_runs(tokens)
     prefix = runs[0][1] if runs and runs[0][0] == 0 else ""
     longest = max((r[1] for r in runs), key=len, default="")
 
@@ -245,16 +262,19 @@ def describe(term: str | None) -> dict:
     """Everything the batch job needs about one raw term (for a helper UDF)."""
     norm = normalise_term(term)
     if norm is None:
-        return {"regex": None, "family": None, "keys": None, "shape": None, "literal": None}
+        return {"regex": None, "family": None, "keys": None, "shape": None, "literal": None, "prefix": None, "grams": None}
     folded = norm.lower()
     family, keys = index_keys(folded)
     form, literal = shape(folded)
+    prefix, grams = stored_keys(folded)
     return {
         "regex": pattern_regex(folded),
         "family": family,
         "keys": keys,
         "shape": form,
         "literal": literal,
+        "prefix": prefix,
+        "grams": grams,
     }
 
 

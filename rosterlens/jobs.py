@@ -15,9 +15,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlens.operators import matching, profiles, reports
+from rosterlens.operators import match_index, matching, profiles, reports
 from rosterlens.plans import directory as dirs
-from rosterlens.plans import listings, requests, search_log, views
+from rosterlens.plans import keyset, listings, requests, search_log, views
 from rosterlens.session import checkpoint_root, configure
 from rosterlens.sources import extracts, tables
 from rosterlens.streaming import jobs as streams
@@ -230,6 +230,14 @@ def search_portal_users(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def portal_search_page_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """The flagship search from display name "m" on."""
+    args = {k: v for k, v in FLAGSHIP.items() if k not in ("portal_id", "term", "page_index")}
+    return keyset.search_portal_users_after(
+        _directory(spark, root), FLAGSHIP["term"], FLAGSHIP["portal_id"], after_value="m", after_user_id=0, **args
+    )
+
+
 def search_any_portal_users(spark: SparkSession, root: str) -> DataFrame:
     return dirs.search_portal_users(
         _directory(spark, root), SEARCH_TERM, None, sort="UserName", any_portal=True
@@ -310,6 +318,20 @@ def empty_searches(spark: SparkSession, root: str) -> DataFrame:
     return search_log.empty_searches(_directory(spark, root), _requests(spark, root))
 
 
+def search_log_disclosures(spark: SparkSession, root: str) -> DataFrame:
+    return search_log.search_log_disclosures(_directory(spark, root), _requests(spark, root))
+
+
+def answer_requests_from_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Write the search extracts, answer the request log from them and write the answers."""
+    d = _directory(spark, root)
+    out = output_folder(spark, "answer_requests_from_extracts")
+    written = extracts.write_search_extracts(d, _profile(d), f"{out}/extracts")
+    answers = requests.answer_search_requests(written, _requests(spark, root))
+    answers.write.parquet(f"{out}/answers")
+    return spark.read.schema(answers.schema).parquet(f"{out}/answers")
+
+
 def page_walk_coverage(spark: SparkSession, root: str) -> DataFrame:
     pages = tables.load_page_requests(spark, tables.table_path(root, "page_requests"))
     return search_log.page_walk_coverage(_directory(spark, root), pages)
@@ -355,6 +377,13 @@ def profile_value_lookup(spark: SparkSession, root: str) -> DataFrame:
     return written.select("portal_id", "value_key", "property_value", "definition_id", "user_id")
 
 
+def term_match_index(spark: SparkSession, root: str) -> DataFrame:
+    d = _directory(spark, root)
+    return match_index.write_match_index(
+        match_index.account_values(d.users), match_index.profile_values(_profile(d)), output_folder(spark, "term_match_index")
+    )
+
+
 def member_profile_export(spark: SparkSession, root: str) -> DataFrame:
     d = _directory(spark, root)
     return extracts.write_member_profiles(

@@ -15,7 +15,9 @@ each result set is computed once:
    Simple terms (exact, prefix, suffix, contains) use string functions and the
    rest an anchored regex.  A term with no literal at all ("%", "_%") keys on a
    constant, which is exactly the set of values it matches.  Matches are stored
-   and joined back to the rows that hold each value.
+   and joined back to the rows that hold each value.  A directory with a stored
+   ``match_index`` answers terms from that instead; only terms too short for its
+   keys still look at all values.
 2. **Result rows per signature** come from equi-joins on term, portal and
    ``user_id``: listings join memberships by portal; searches join the hit
    users; flags are tested per signature after the join.
@@ -39,6 +41,7 @@ from pyspark.sql.window import Window
 
 from rosterlens.functions import patterns
 from rosterlens.functions.text import fold, non_blank
+from rosterlens.operators.match_index import PROFILE, account_values, grams, profile_values, term_candidates
 from rosterlens.operators.ordering import number_rows, stored
 from rosterlens.plans.directory import PAGE_COLUMNS, resolved_profile
 from rosterlens.session import ship_package
@@ -172,6 +175,8 @@ TERM_DESCRIPTION = T.StructType(
         T.StructField("keys", T.ArrayType(T.StringType())),
         T.StructField("shape", T.StringType()),
         T.StructField("literal", T.StringType()),
+        T.StructField("prefix", T.StringType()),
+        T.StructField("grams", T.ArrayType(T.StringType())),
     ]
 )
 
@@ -180,21 +185,14 @@ TERM_DESCRIPTION = T.StructType(
 def describe_terms(terms: pd.Series) -> pd.DataFrame:
     """Regex and index keys of each distinct term (a small helper)."""
     rows = [patterns.describe(t) for t in terms]
-    return pd.DataFrame(rows, columns=["regex", "family", "keys", "shape", "literal"])
+    return pd.DataFrame(rows, columns=TERM_DESCRIPTION.names)
 
 
-def term_keys(terms: DataFrame) -> DataFrame:
-    """(term, regex, family, key) for every distinct term."""
+def described_terms(terms: DataFrame) -> DataFrame:
+    """Every distinct term that can match anything, with its test and its keys, as a table."""
     ship_package(terms.sparkSession)
-    described = terms.select("term", describe_terms(F.col("term")).alias("d"))
-    return described.select(
-        "term",
-        F.col("d.regex").alias("regex"),
-        F.col("d.shape").alias("shape"),
-        F.col("d.literal").alias("literal"),
-        F.col("d.family").alias("family"),
-        F.explode("d.keys").alias("key"),
-    )
+    described = terms.select("term", describe_terms(F.col("term")).alias("d")).select("term", "d.*")
+    return stored(described.where(F.col("family") != F.lit("none")))
 
 
 def _family_keys(value: Column, family: str) -> Column:
@@ -207,12 +205,7 @@ def _family_keys(value: Column, family: str) -> Column:
             F.array().cast("array<string>")
         )
     else:
-        # A substring is found by counting from the start, so long texts are taken apart just once.
-        grams = F.regexp_extract_all(value, F.lit("(?s)(.)"))
-        for k in range(1, n):
-            later = F.regexp_extract_all(F.substring(value, k + 1, F.length(value)), F.lit("(?s)(.)"))
-            grams = F.zip_with(grams, later, lambda a, b: F.concat(a, b))
-        keys = F.array_distinct(F.filter(grams, lambda g: g.isNotNull()))
+        keys = grams(value, n)
     return F.transform(keys, lambda k: F.struct(F.lit(family).alias("family"), k.alias("key")))
 
 
@@ -239,62 +232,82 @@ FITS_SQL = (
 )
 
 
-def match_values(values: DataFrame, keys: DataFrame, families: list[str]) -> DataFrame:
+TEST = ["regex", "shape", "literal"]
+
+
+def match_values(values: DataFrame, terms: DataFrame, families: list[str]) -> DataFrame:
     """Values joined to the terms whose key they carry, then regex-tested."""
     if not families:
         return values.limit(0).withColumn("term", F.lit(None).cast("string"))
+    keys = terms.select("term", *TEST, "family", F.explode("keys").alias("key"))
     candidates = keyed_values(values, families).join(keys, ["family", "key"])
-    return candidates.where(F.expr(FITS_SQL)).drop("family", "key", "regex", "shape", "literal")
+    return candidates.where(F.expr(FITS_SQL)).drop("family", "key", *TEST)
 
 
-def account_values(users: DataFrame) -> DataFrame:
-    """One row per matchable account field: (user_id, is_superuser, v)."""
-    fields = [
-        F.struct(F.lower(F.col("username")).alias("v")),
-        F.struct(F.lower(F.col("display_name")).alias("v")),
-        F.struct(F.lower(F.col("email")).alias("v")),
-        F.struct(F.when(non_blank("first_name"), F.lower("first_name")).alias("v")),
-        F.struct(F.when(non_blank("last_name"), F.lower("last_name")).alias("v")),
-    ]
-    return (
-        users.select("user_id", "is_superuser", F.explode(F.array(*fields)).alias("f"))
-        .select("user_id", "is_superuser", F.col("f.v").alias("v"))
-        .where(F.col("v").isNotNull())
-    )
+def _tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def profile_values(profile: DataFrame) -> DataFrame:
-    """Distinct non-blank resolved values: (user_id, portal_id, definition_id, v)."""
-    return (
-        profile.where(non_blank("property_value"))
-        .select("user_id", "portal_id", "definition_id", F.lower("property_value").alias("v"))
-        .distinct()
-    )
+def directory_accounts(directory: Directory) -> DataFrame:
+    """The matchable account fields: names from their lookups, where those are written."""
+    if directory.names is None:
+        return account_values(directory.users)
+    values = account_values(directory.users.drop(*directory.names))
+    for field, lookup in directory.names.items():
+        named = lookup.where(F.col("name_key").isNotNull())
+        values = values.unionByName(
+            named.select(F.lit(field).alias("field"), "user_id", "is_superuser", F.col("name_key").alias("v"))
+        )
+    return values
 
 
-def _tasks(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+ACCOUNT_HIT = ["term", "user_id", "is_superuser"]
+PROFILE_HIT = ["term", "user_id", "portal_id", "definition_id"]
 
 
-def term_hits(directory: Directory, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Account hits (term, user_id, is_superuser) and profile hits (term, user_id, portal_id, definition_id).
+def scanned_hits(accounts: DataFrame, profiles: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Account and profile hits of ``terms``, found among all values.
 
     Each distinct lower-cased value is tested once: names, locales, countries
     and codes repeat across many users, and Spark compiles a per-row regex
     for every candidate.  The (term, value) matches are stored and then joined
     back to the rows holding each value.
     """
-    keys = stored(term_keys(terms).where(F.col("family") != F.lit("none")))
     # At most len(FAMILIES) rows: which key kinds the values must emit.
-    families = sorted(r.family for r in keys.select("family").distinct().collect())
-    accounts = account_values(directory.users)
-    profiles = profile_values(resolved_profile(directory))
+    families = sorted(r.family for r in terms.select("family").distinct().collect())
     # Testing costs far more than reading, so the values are dealt to all tasks whatever their size.
     values = accounts.select("v").union(profiles.select("v")).distinct().repartition(_tasks(terms))
-    matches = stored(match_values(values, keys, families))
-    account_hits = accounts.join(matches, "v").select("term", "user_id", "is_superuser").distinct()
-    profile_hits = profiles.join(matches, "v").select("term", "user_id", "portal_id", "definition_id").distinct()
-    return stored(account_hits), stored(profile_hits)
+    matches = stored(match_values(values, terms, families))
+    return accounts.join(matches, "v").select(*ACCOUNT_HIT), profiles.join(matches, "v").select(*PROFILE_HIT)
+
+
+def indexed_hits(
+    index: DataFrame, accounts: DataFrame, profiles: DataFrame, terms: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Account and profile hits of ``terms``, found by their keys in the stored index."""
+    found = stored(term_candidates(index, terms)).join(terms.select("term", *TEST), "term")
+    fits = F.expr(FITS_SQL)
+    in_accounts = found.where(F.col("field") != PROFILE).drop("definition_id")
+    in_profiles = found.where(F.col("field") == PROFILE).drop("field")
+    return (
+        in_accounts.join(accounts, ["field", "user_id"]).where(fits).select(*ACCOUNT_HIT),
+        in_profiles.join(profiles, ["user_id", "definition_id"]).where(fits).select(*PROFILE_HIT),
+    )
+
+
+def term_hits(directory: Directory, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Account hits (term, user_id, is_superuser) and profile hits (term, user_id, portal_id, definition_id)."""
+    described = described_terms(terms)
+    accounts = directory_accounts(directory)
+    profiles = profile_values(resolved_profile(directory))
+    if directory.match_index is None:
+        by_account, by_profile = scanned_hits(accounts, profiles, described)
+    else:
+        has_key = F.col("prefix").isNotNull() | (F.size("grams") > 0)
+        by_account, by_profile = scanned_hits(accounts, profiles, described.where(~has_key))
+        more = indexed_hits(directory.match_index, accounts, profiles, described.where(has_key))
+        by_account, by_profile = by_account.union(more[0]), by_profile.union(more[1])
+    return stored(by_account.distinct()), stored(by_profile.distinct())
 
 
 # ------------------------------------------------------------ result rows
@@ -321,9 +334,9 @@ SIG_ORDER = ["branch", "sort_key", "ascending"]
 ROW_USER = ["user_id", "is_superuser", "last_modified_on", "email_key", "display_name_key", "username_key"]
 
 
-def _users(directory: Directory) -> DataFrame:
+def _users(users: DataFrame) -> DataFrame:
     keys = [fold(c).alias(f"{c}_key") for c in ("email", "display_name", "username")]
-    return directory.users.select(*ROW_USER[:3], *keys, F.col("is_deleted").alias("user_deleted"))
+    return users.select(*ROW_USER[:3], *keys, F.col("is_deleted").alias("user_deleted"))
 
 
 def _memberships(directory: Directory) -> DataFrame:
@@ -348,9 +361,8 @@ def list_superuser_rows(directory: Directory, sigs: DataFrame) -> DataFrame:
     s = sigs.where(F.col("branch") == LIST_SUPER).select(
         "sig_id", *SIG_ORDER, F.explode(_accepted_codes(F.col("is_deleted"))).alias("code")
     )
-    users = _users(directory).where(F.col("is_superuser")).withColumn(
-        "code", _flag_codes(F.col("user_deleted"))
-    )
+    superusers = directory.users.where(F.col("is_superuser")) if directory.superusers is None else directory.superusers
+    users = _users(superusers).withColumn("code", _flag_codes(F.col("user_deleted")))
     return s.join(users, "code").select(
         "sig_id", *SIG_ORDER, *ROW_USER,
         F.col("user_deleted").alias("is_deleted"),
@@ -373,7 +385,7 @@ def list_portal_rows(directory: Directory, sigs: DataFrame) -> DataFrame:
         _flag_codes(F.col("member_deleted")).alias("del_code"),
     )
     joined = s.join(members, ["member_portal", "auth_code", "del_code"]).join(
-        _users(directory), "user_id"
+        _users(directory.users), "user_id"
     )
     keep = _superusers_ok("superusers")
     return joined.where(keep).select(
@@ -407,7 +419,7 @@ def search_superuser_rows(directory, sigs, account_hits, profile_hits) -> DataFr
     s = sigs.where(F.col("branch") == SEARCH_SUPER)
     hits = _scoped_hits(s, account_hits, profile_hits, superusers_only_accounts=True)
     joined = hits.join(s.select("sig_id", *SIG_ORDER, "is_deleted"), "sig_id").join(
-        _users(directory), "user_id"
+        _users(directory.users), "user_id"
     )
     return joined.where(_user_flag_ok("is_deleted", "user_deleted")).select(
         "sig_id", *SIG_ORDER, *ROW_USER,
@@ -427,7 +439,7 @@ def search_portal_rows(directory, sigs, account_hits, profile_hits) -> DataFrame
         F.col("is_deleted").alias("arg_deleted"),
         F.col("superusers").alias("arg_superusers"),
     )
-    users = _users(directory)
+    users = _users(directory.users)
     joined = (
         hits.join(args, "sig_id")
         .join(users, "user_id")
@@ -446,11 +458,15 @@ def search_portal_rows(directory, sigs, account_hits, profile_hits) -> DataFrame
     )
 
 
-def signature_rows(directory: Directory, sigs: DataFrame) -> DataFrame:
+def signature_hits(directory: Directory, sigs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``term_hits`` of all terms that signatures search for."""
+    return term_hits(directory, sigs.where(F.col("term").isNotNull()).select("term").distinct())
+
+
+def signature_rows(directory: Directory, sigs: DataFrame, hits: tuple[DataFrame, DataFrame]) -> DataFrame:
     """The full, unordered result of every signature, tagged with sig_id."""
+    account_hits, profile_hits = hits
     parts = [list_superuser_rows(directory, sigs), list_portal_rows(directory, sigs)]
-    terms = sigs.where(F.col("term").isNotNull()).select("term").distinct()
-    account_hits, profile_hits = term_hits(directory, terms)
     parts.append(search_superuser_rows(directory, sigs, account_hits, profile_hits))
     parts.append(search_portal_rows(directory, sigs, account_hits, profile_hits))
     out = parts[0]
@@ -521,9 +537,9 @@ def row_order() -> list[Column]:
     ]
 
 
-def numbered_signatures(directory: Directory, sigs: DataFrame) -> DataFrame:
+def numbered_signatures(directory: Directory, sigs: DataFrame, hits: tuple[DataFrame, DataFrame]) -> DataFrame:
     """The first ``deepest`` rows of every signature, numbered, each with the total of all its rows."""
-    rows = _order_columns(signature_rows(directory, sigs)).join(sigs.select("sig_id", "deepest"), "sig_id")
+    rows = _order_columns(signature_rows(directory, sigs, hits)).join(sigs.select("sig_id", "deepest"), "sig_id")
     # As many slices as tasks, so that none holds more of a large result than its share.
     slices = _tasks(sigs)
     slice_ = Window.partitionBy("sig_id", "slice")
@@ -538,26 +554,33 @@ def numbered_signatures(directory: Directory, sigs: DataFrame) -> DataFrame:
     return numbered.where(F.col("row_number") <= F.col("deepest")).select("sig_id", "row_number", *ROW_COLUMNS).join(totals, "sig_id")
 
 
-def _prepared(directory: Directory, requests: DataFrame):
+def signed_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct requests, each with its signature's id, and the signatures."""
     normalised = normalise_requests(distinct_requests(requests))
     sigs = signatures(normalised)
-    with_sig = _attach_signature(normalised, sigs)
-    return with_sig, sigs
+    return _attach_signature(normalised, sigs), sigs
 
 
-def answer_search_requests(directory: Directory, requests: DataFrame) -> DataFrame:
-    """Every request's page: request_id, row_number, the nine page columns."""
-    with_sig, sigs = _prepared(directory, requests)
+def page_keys(
+    directory: Directory, with_sig: DataFrame, sigs: DataFrame, hits: tuple[DataFrame, DataFrame]
+) -> DataFrame:
+    """The rows of every request's page without their users' columns."""
     wanted = with_sig.where(~F.col("empty_page")).select("request_id", "sig_id", "page_size", "page_index")
     last_row = (F.col("page_index") + 1) * F.col("page_size")
     sizes = stored(wanted.groupBy("sig_id", "page_size").agg(F.max(last_row).alias("last_row")))
     deepest = sizes.groupBy("sig_id").agg(F.max("last_row").alias("deepest"))
-    numbered = numbered_signatures(directory, stored(sigs.join(deepest, "sig_id")))
+    numbered = numbered_signatures(directory, stored(sigs.join(deepest, "sig_id")), hits)
     paged = numbered.join(sizes, "sig_id").where(F.col("row_number") <= F.col("last_row")).withColumn(
         "page_index", F.expr("(row_number - 1) div page_size")
     )
-    page_rows = paged.join(wanted, ["sig_id", "page_size", "page_index"]).join(directory.users.select(*OUT_USER), "user_id")
-    return page_rows.select(
+    return paged.join(wanted, ["sig_id", "page_size", "page_index"])
+
+
+def answer_search_requests(directory: Directory, requests: DataFrame) -> DataFrame:
+    """Every request's page: request_id, row_number, the nine page columns."""
+    with_sig, sigs = signed_requests(requests)
+    rows = page_keys(directory, with_sig, sigs, signature_hits(directory, sigs))
+    return rows.join(directory.users.select(*OUT_USER), "user_id").select(
         "request_id",
         "row_number",
         *PAGE_COLUMNS,
@@ -567,8 +590,9 @@ def answer_search_requests(directory: Directory, requests: DataFrame) -> DataFra
 
 def search_request_totals(directory: Directory, requests: DataFrame) -> DataFrame:
     """Every request's total result size, whatever page it asked for."""
-    with_sig, sigs = _prepared(directory, requests)
-    totals = signature_rows(directory, sigs).groupBy("sig_id").agg(F.count(F.lit(1)).alias("total_count"))
+    with_sig, sigs = signed_requests(requests)
+    rows = signature_rows(directory, sigs, signature_hits(directory, sigs))
+    totals = rows.groupBy("sig_id").agg(F.count(F.lit(1)).alias("total_count"))
     return with_sig.join(totals, "sig_id", "left").select(
         "request_id", F.coalesce("total_count", F.lit(0)).cast("long").alias("total_count")
     )

@@ -4,9 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from rosterlens.operators.ordering import checkpointed
-from rosterlens.plans.requests import normalised_term, search_request_totals
+from rosterlens.plans.requests import (
+    SEARCH_SUPER,
+    normalised_term,
+    page_keys,
+    search_request_totals,
+    signature_hits,
+    signed_requests,
+)
 from rosterlens.sources.tables import Directory, distinct_requests
 
 WALK = [
@@ -63,3 +71,37 @@ def page_walk_coverage(directory: Directory, page_requests: DataFrame) -> DataFr
             "total_count",
         )
     )
+
+
+def search_log_disclosures(directory: Directory, requests: DataFrame) -> DataFrame:
+    """Users whom a request's page showed only because a hidden or deleted property matched.
+
+    One row per request, user and matching property.  Users whom the same
+    search also finds by an account field, or by a property that is visible
+    and not deleted, are left out with all their properties.
+    """
+    asked = distinct_requests(requests).where(normalised_term(F.col("search_term")).isNotNull())
+    with_sig, sigs = signed_requests(asked)
+    hits = signature_hits(directory, sigs)
+    account_hits, profile_hits = hits
+    shown = page_keys(directory, with_sig, sigs, hits).select("request_id", "sig_id", "user_id").distinct()
+    shown = shown.join(sigs.select("sig_id", "branch", "term", F.col("portal_id").alias("scope")), "sig_id")
+    # The superuser search looks at the account fields of superusers only.
+    by_account = account_hits.select("term", "user_id", F.col("is_superuser").alias("super"))
+    counts = (shown.term == by_account.term) & (shown.user_id == by_account.user_id) & (
+        (shown.branch != F.lit(SEARCH_SUPER)) | by_account.super
+    )
+    only_profile = shown.join(by_account, counts, "left_anti")
+    definitions = directory.property_definitions.select("definition_id", "property_name", "visible", "deleted")
+    is_open = F.coalesce(F.col("visible") & ~F.col("deleted"), F.lit(False))
+    found = (
+        only_profile.join(profile_hits, ["term", "user_id"])
+        .where(F.col("scope").isNull() | (F.col("scope") == -1) | (F.col("scope") == F.col("portal_id")))
+        .select("request_id", "user_id", "definition_id")
+        .distinct()
+        .join(definitions, "definition_id")
+        .withColumn("any_open", F.max(is_open).over(Window.partitionBy("request_id", "user_id")))
+    )
+    return found.where(~F.col("any_open")).join(asked.select("request_id", "requested_by"), "request_id").select(
+        "request_id", "user_id", "definition_id", "requested_by", "property_name", "visible", "deleted"
+    )

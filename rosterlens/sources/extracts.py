@@ -24,11 +24,14 @@ catalogue view to the newest version.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.text import fold, non_blank
+from rosterlens.operators.match_index import account_values, profile_values, write_match_index
+from rosterlens.sources.tables import Directory
 
 NAME_FIELDS = ("first_name", "last_name", "display_name")
 
@@ -38,7 +41,8 @@ def _write(df: DataFrame, path: str, partition_by: str | None = None) -> DataFra
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The schema is stated, since an empty table has no file to infer it from.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def name_lookup_rows(users: DataFrame, field: str) -> DataFrame:
@@ -125,6 +129,13 @@ def write_profile_value_lookup(profile: DataFrame, path: str) -> DataFrame:
     return _write(ordered, path, partition_by="portal_id")
 
 
+def write_profile(profile: DataFrame, path: str) -> DataFrame:
+    """Write the resolved profile partitioned by portal, ordered by user."""
+    keys = [F.col("portal_id").asc_nulls_first(), F.col("user_id").asc()]
+    ordered = profile.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return _write(ordered, path, partition_by="portal_id")
+
+
 def materialise_profile(profile: DataFrame, root: str, view_name: str) -> DataFrame:
     """Write the resolved profile as a new version and point ``view_name`` at it.
 
@@ -133,10 +144,8 @@ def materialise_profile(profile: DataFrame, root: str, view_name: str) -> DataFr
     to the new version as a whole.  Older versions stay where they are for their
     owner to retire.
     """
-    keys = [F.col("portal_id").asc_nulls_first(), F.col("user_id").asc()]
-    ordered = profile.repartitionByRange(*keys).sortWithinPartitions(*keys)
     path = f"{root.rstrip('/')}/version={uuid.uuid4().hex}"
-    _write(ordered, path, partition_by="portal_id")
+    write_profile(profile, path)
     spark = profile.sparkSession
     spark.sql(f"CREATE OR REPLACE VIEW {view_name} AS SELECT {', '.join(profile.columns)} FROM parquet.`{path}`")
     return spark.table(view_name)
@@ -172,3 +181,29 @@ def member_profile_rows(users: DataFrame, user_portals: DataFrame, profile: Data
 def write_member_profiles(users: DataFrame, user_portals: DataFrame, profile: DataFrame, path: str) -> DataFrame:
     """Write ``member_profile_rows`` as one table."""
     return _write(member_profile_rows(users, user_portals, profile), path)
+
+
+def write_search_extracts(directory: Directory, profile: DataFrame, path: str) -> Directory:
+    """Write everything searches need below ``path`` and return a directory that reads it.
+
+    Memberships, superusers, names and resolved profile values come from the
+    written tables from then on, and the match index finds their candidates.
+    ``users`` gives only the columns no extract has, and is written with the
+    display names so that request batches do not join the two again for
+    every kind of answer.  Later changes to memberships, names or profile
+    values show once the extracts are written anew.
+    """
+    names = {f: write_name_lookup(directory.users, f, f"{path}/{f}_lookup") for f in NAME_FIELDS}
+    superusers = write_superuser_extract(directory.users, f"{path}/superusers").withColumn("is_superuser", F.lit(True))
+    members = write_memberships_by_portal(directory.user_portals, f"{path}/memberships")
+    resolved = write_profile(profile, f"{path}/profile")
+    named = directory.users.drop(*NAME_FIELDS).join(names["display_name"].select("user_id", "display_name"), "user_id")
+    return replace(
+        directory,
+        users=_write(named, f"{path}/accounts"),
+        user_portals=members,
+        profile=resolved,
+        superusers=superusers,
+        names=names,
+        match_index=write_match_index(account_values(directory.users), profile_values(resolved), f"{path}/match_index"),
+    )

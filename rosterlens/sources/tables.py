@@ -10,7 +10,7 @@ keeps one row per request id (re-delivered rows are exact copies).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,9 +195,11 @@ def load_page_requests(spark: SparkSession, path: str) -> DataFrame:
 class Directory:
     """The five directory tables, conformed to their declared schemas.
 
-    ``profile`` optionally carries an already resolved profile (for example a
-    table written by ``materialise_profile``); searches then read it instead
-    of resolving the stored values again.
+    Written extracts can stand in for what searches would otherwise derive:
+    ``profile`` is an already resolved profile (for example a table written by
+    ``materialise_profile``), ``superusers`` the superusers alone, ``names``
+    the name lookups by field, and ``match_index`` the keys written by
+    ``write_match_index``.  The last three serve request batches.
     """
 
     users: DataFrame
@@ -206,16 +208,12 @@ class Directory:
     property_definitions: DataFrame
     lists: DataFrame
     profile: DataFrame | None = None
+    superusers: DataFrame | None = None
+    names: dict[str, DataFrame] | None = None
+    match_index: DataFrame | None = None
 
     def with_profile(self, profile: DataFrame) -> "Directory":
-        return Directory(
-            self.users,
-            self.user_portals,
-            self.user_profile,
-            self.property_definitions,
-            self.lists,
-            profile,
-        )
+        return replace(self, profile=profile)
 
 
 def table_path(root: str, name: str) -> str:

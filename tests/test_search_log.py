@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from rosterlens.operators import profiles
-from rosterlens.plans import search_log
+from rosterlens.plans import directory, search_log
 from rosterlens.sources import extracts, tables
 
 AT = dt.datetime(2024, 1, 1)
@@ -47,3 +47,33 @@ def test_member_profiles(golden):
     assert got[0, 3, False] == [(1, "City", ["Annecy"]), (2, "Team", ["Engineering"]), (3, "Country", ["Germany"]), (4, "Region", ["Washington"])]
     assert got[0, 7, False] == [(5, "Notes", ["annual review"])]
     assert got[1, 3, False] == got[0, 2, False] == []
+
+
+def test_disclosures(spark, golden):
+    # Made-up requests: (id, portal, term, superusers). User 7 is found by deleted notes only, user 1 by a
+    # motto that is not marked visible, and users 2 to 6 by names or open properties.
+    rows = [(1, 0, "ann%", None), (2, -1, "carpe%", True), (3, 0, "%re%", None), (4, 0, None, None), (5, 1, "ann%", None), (1, 0, "ann%", None)]
+    log = spark.createDataFrame(
+        [(i, AT, 9, p, t, "Joined", True, 0, 10, None, None, s) for i, p, t, s in rows], tables.SEARCH_REQUESTS_SCHEMA
+    )
+    got = sorted(map(tuple, search_log.search_log_disclosures(golden, log).collect()))
+    assert got == [
+        (1, 7, 5, 9, "Notes", False, True), (2, 1, 6, 9, "Motto", None, False), (3, 7, 5, 9, "Notes", False, True),
+    ]
+
+
+def test_disclosures_equal_searches_with_and_without_hidden_properties(spark, golden):
+    terms = ["%a%", "_n%", "%e", "[a-c]%", "%"]
+    log = spark.createDataFrame(
+        [(i, AT, 9, 0, t, "Joined", True, 0, 100, None, None, None) for i, t in enumerate(terms)], tables.SEARCH_REQUESTS_SCHEMA
+    )
+    want = set()
+    for i, t in enumerate(terms):
+        found = [
+            {r.user_id for r in directory.search_portal_users(golden, t, 0, page_size=100, visible_only=v).collect()}
+            for v in (False, True)
+        ]
+        want |= {(i, u) for u in found[0] - found[1]}
+    got = search_log.search_log_disclosures(golden, log).collect()
+    assert {(r.request_id, r.user_id) for r in got} == want
+    assert not [r for r in got if r.visible and not r.deleted]
