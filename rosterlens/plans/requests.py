@@ -463,16 +463,15 @@ def signature_hits(directory: Directory, sigs: DataFrame) -> tuple[DataFrame, Da
     return term_hits(directory, sigs.where(F.col("term").isNotNull()).select("term").distinct())
 
 
+def search_rows(directory: Directory, sigs: DataFrame, hits: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """The full, unordered result of every signature with a term, tagged with sig_id."""
+    return search_superuser_rows(directory, sigs, *hits).unionByName(search_portal_rows(directory, sigs, *hits))
+
+
 def signature_rows(directory: Directory, sigs: DataFrame, hits: tuple[DataFrame, DataFrame]) -> DataFrame:
     """The full, unordered result of every signature, tagged with sig_id."""
-    account_hits, profile_hits = hits
-    parts = [list_superuser_rows(directory, sigs), list_portal_rows(directory, sigs)]
-    parts.append(search_superuser_rows(directory, sigs, account_hits, profile_hits))
-    parts.append(search_portal_rows(directory, sigs, account_hits, profile_hits))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    listings = list_superuser_rows(directory, sigs).unionByName(list_portal_rows(directory, sigs))
+    return listings.unionByName(search_rows(directory, sigs, hits))
 
 
 # ---------------------------------------------------------------- ordering
@@ -537,9 +536,9 @@ def row_order() -> list[Column]:
     ]
 
 
-def numbered_signatures(directory: Directory, sigs: DataFrame, hits: tuple[DataFrame, DataFrame]) -> DataFrame:
+def numbered_signatures(results: DataFrame, sigs: DataFrame) -> DataFrame:
     """The first ``deepest`` rows of every signature, numbered, each with the total of all its rows."""
-    rows = _order_columns(signature_rows(directory, sigs, hits)).join(sigs.select("sig_id", "deepest"), "sig_id")
+    rows = _order_columns(results).join(sigs.select("sig_id", "deepest"), "sig_id")
     # As many slices as tasks, so that none holds more of a large result than its share.
     slices = _tasks(sigs)
     slice_ = Window.partitionBy("sig_id", "slice")
@@ -562,14 +561,18 @@ def signed_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def page_keys(
-    directory: Directory, with_sig: DataFrame, sigs: DataFrame, hits: tuple[DataFrame, DataFrame]
+    directory: Directory, with_sig: DataFrame, sigs: DataFrame, hits: tuple[DataFrame, DataFrame], results=signature_rows
 ) -> DataFrame:
-    """The rows of every request's page without their users' columns."""
+    """The rows of every request's page without their users' columns.
+
+    Where all requests have a term, ``search_rows`` as ``results`` spares the plan the listings.
+    """
     wanted = with_sig.where(~F.col("empty_page")).select("request_id", "sig_id", "page_size", "page_index")
     last_row = (F.col("page_index") + 1) * F.col("page_size")
     sizes = stored(wanted.groupBy("sig_id", "page_size").agg(F.max(last_row).alias("last_row")))
     deepest = sizes.groupBy("sig_id").agg(F.max("last_row").alias("deepest"))
-    numbered = numbered_signatures(directory, stored(sigs.join(deepest, "sig_id")), hits)
+    asked = stored(sigs.join(deepest, "sig_id"))
+    numbered = numbered_signatures(results(directory, asked, hits), asked)
     paged = numbered.join(sizes, "sig_id").where(F.col("row_number") <= F.col("last_row")).withColumn(
         "page_index", F.expr("(row_number - 1) div page_size")
     )

@@ -11,6 +11,7 @@ from rosterlens.plans.requests import (
     SEARCH_SUPER,
     normalised_term,
     page_keys,
+    search_rows,
     search_request_totals,
     signature_hits,
     signed_requests,
@@ -84,12 +85,14 @@ def search_log_disclosures(directory: Directory, requests: DataFrame) -> DataFra
     with_sig, sigs = signed_requests(asked)
     hits = signature_hits(directory, sigs)
     account_hits, profile_hits = hits
-    shown = page_keys(directory, with_sig, sigs, hits).select("request_id", "sig_id", "user_id").distinct()
+    shown = page_keys(directory, with_sig, sigs, hits, search_rows).select("request_id", "sig_id", "user_id").distinct()
     shown = shown.join(sigs.select("sig_id", "branch", "term", F.col("portal_id").alias("scope")), "sig_id")
     # The superuser search looks at the account fields of superusers only.
-    by_account = account_hits.select("term", "user_id", F.col("is_superuser").alias("super"))
-    counts = (shown.term == by_account.term) & (shown.user_id == by_account.user_id) & (
-        (shown.branch != F.lit(SEARCH_SUPER)) | by_account.super
+    by_account = account_hits.select(
+        F.col("term").alias("hit_term"), F.col("user_id").alias("hit_user"), F.col("is_superuser").alias("hit_superuser")
+    )
+    counts = (F.col("term") == F.col("hit_term")) & (F.col("user_id") == F.col("hit_user")) & (
+        (F.col("branch") != SEARCH_SUPER) | F.col("hit_superuser")
     )
     only_profile = shown.join(by_account, counts, "left_anti")
     definitions = directory.property_definitions.select("definition_id", "property_name", "visible", "deleted")
