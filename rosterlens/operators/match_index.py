@@ -6,9 +6,10 @@ of three characters in it, so a term's candidates are the values found under
 *all* of its keys.  The keys are written once and serve any number of request
 batches; ``term_candidates`` intersects their lists.
 
-The table is range-partitioned by key and user, so a key that most values
-hold (``com`` in addresses) spans many files, and removing repeats needs no
-further shuffle.
+Only the values are dealt out, by user; their keys are derived where they are
+written, so the many times larger index is never shuffled or sorted.  A key
+that most values hold (``com`` in addresses) spans all files, and user ids
+stand in runs that take little space.
 """
 
 from __future__ import annotations
@@ -23,14 +24,22 @@ PROFILE = "profile"
 INDEX_COLUMNS = ["field", "user_id", "portal_id", "definition_id", "key_kind", "match_key"]
 
 
+# Characters taken apart at a time.
+STRETCH = 64
+
+
 def grams(value: Column, n: int) -> Column:
     """The distinct runs of ``n`` characters in ``value``."""
-    # A substring is found by counting from the start, so long texts are taken apart just once.
-    runs = F.regexp_extract_all(value, F.lit("(?s)(.)"))
-    for k in range(1, n):
-        later = F.regexp_extract_all(F.substring(value, k + 1, F.length(value)), F.lit("(?s)(.)"))
-        runs = F.zip_with(runs, later, lambda a, b: F.concat(a, b))
-    return F.array_distinct(F.filter(runs, lambda g: g.isNotNull()))
+    # A substring is found by counting from the start, so long texts are first cut into overlapping stretches.
+    starts = F.sequence(F.lit(1), F.greatest(F.length(value), F.lit(1)), F.lit(STRETCH))
+    stretches = F.transform(starts, lambda s: F.substring(value, s, F.lit(STRETCH + n - 1)))
+    runs = F.transform(
+        stretches,
+        lambda text: F.transform(
+            F.sequence(F.lit(1), F.greatest(F.length(text) - (n - 1), F.lit(1))), lambda i: F.substring(text, i, F.lit(n))
+        ),
+    )
+    return F.array_distinct(F.filter(F.flatten(runs), lambda g: F.length(g) == n))
 
 
 def account_values(users: DataFrame) -> DataFrame:
@@ -51,37 +60,44 @@ def account_values(users: DataFrame) -> DataFrame:
 
 
 def profile_values(profile: DataFrame) -> DataFrame:
-    """Distinct non-blank resolved values: (user_id, portal_id, definition_id, v), ``v`` lower-cased."""
-    return (
-        profile.where(non_blank("property_value"))
-        .select("user_id", "portal_id", "definition_id", F.lower("property_value").alias("v"))
-        .distinct()
+    """Non-blank resolved values: (user_id, portal_id, definition_id, v), ``v`` lower-cased."""
+    return profile.where(non_blank("property_value")).select(
+        "user_id", "portal_id", "definition_id", F.lower("property_value").alias("v")
+    )
+
+
+def _keys(v: Column) -> Column:
+    """Every (key_kind, match_key) of one value."""
+    starts = F.array_distinct(F.array(*[F.substring(v, 1, n) for n in (1, 2, 3)]))
+    return F.concat(
+        F.transform(starts, lambda k: F.struct(F.lit("prefix").alias("key_kind"), k.alias("match_key"))),
+        F.transform(grams(v, 3), lambda k: F.struct(F.lit("gram").alias("key_kind"), k.alias("match_key"))),
     )
 
 
 def index_rows(accounts: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Every key of every value, with repeats where a user holds several values of one property."""
+    """Every key of every value, once for each user and field or property."""
     values = accounts.select(
         "field", "user_id", F.lit(None).cast("int").alias("portal_id"), F.lit(None).cast("int").alias("definition_id"), "v"
     ).unionByName(profiles.withColumn("field", F.lit(PROFILE)))
-    v = F.col("v")
-    starts = F.array_distinct(F.array(*[F.substring(v, 1, n) for n in (1, 2, 3)]))
-    keys = F.concat(
-        F.transform(starts, lambda k: F.struct(F.lit("prefix").alias("key_kind"), k.alias("match_key"))),
-        F.transform(grams(v, 3), lambda k: F.struct(F.lit("gram").alias("key_kind"), k.alias("match_key"))),
+    # A fixed number of parts: sized by the values alone, they would be far too few for the keys.
+    parts = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    held = (
+        values.where(F.col("v") != "")
+        .repartition(parts, "user_id")
+        .groupBy("user_id", "field", "definition_id")
+        .agg(F.min("portal_id").alias("portal_id"), F.collect_set("v").alias("texts"))
+        .sortWithinPartitions("user_id", "field", "definition_id")
     )
-    return values.where(v != "").withColumn("k", F.explode(keys)).select(*INDEX_COLUMNS[:4], "k.key_kind", "k.match_key")
+    one = _keys(F.element_at("texts", 1))
+    # Few users hold several values of one property; only their keys can repeat.
+    keys = F.when(F.size("texts") == 1, one).otherwise(F.array_distinct(F.flatten(F.transform("texts", _keys))))
+    return held.withColumn("k", F.explode(keys)).select(*INDEX_COLUMNS[:4], "k.key_kind", "k.match_key")
 
 
 def write_match_index(accounts: DataFrame, profiles: DataFrame, path: str) -> DataFrame:
     """Write the index as a new table at ``path`` and read it back."""
-    order = ["key_kind", "match_key", "user_id"]
-    rows = (
-        index_rows(accounts, profiles)
-        .repartitionByRange(*order)
-        .dropDuplicates(["field", "user_id", "definition_id", "key_kind", "match_key"])
-        .sortWithinPartitions(*order)
-    )
+    rows = index_rows(accounts, profiles)
     rows.write.mode("errorifexists").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -68,3 +68,11 @@ def test_empty_tables(spark, request_log, scratch_dir):
     written = extracts.write_search_extracts(empty, resolved_profile(empty), f"{scratch_dir}/empty")
     assert written.match_index.count() == 0
     assert batch.answer_search_requests(written, request_log).count() == 0
+
+
+def test_keys_are_written_where_they_are_derived(golden):
+    rows = match_index.index_rows(match_index.account_values(golden.users), match_index.profile_values(resolved_profile(golden)))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    # The keys come from the last explode; the values are dealt out below it.
+    assert "RepartitionByExpression" not in plan[: plan.index("Generate explode")]
+    assert "Aggregate" not in plan[: plan.index("Generate explode")]
