@@ -99,3 +99,39 @@ def test_routing(request_log):
     assert routed[9].sort_key is None
     assert routed[11].empty_page and routed[14].empty_page and not routed[12].empty_page
     assert len(routed) == 15
+
+
+def _log(spark, *arguments):
+    rows = [(i, dt.datetime(2024, 1, 1), 1, *a) for i, a in enumerate(arguments)]
+    return spark.createDataFrame(rows, tables.SEARCH_REQUESTS_SCHEMA)
+
+
+def test_flags_order_and_page_share_one_result(spark):
+    log = _log(
+        spark,
+        (0, "a%", "Email", True, 0, 10, None, None, None),
+        (0, "a%", "Joined", False, 3, 5, True, False, False),
+    )
+    assert batch.signed_requests(log)[1].count() == 1
+
+
+def test_pages_across_blocks_of_sorted_rows(spark, golden, monkeypatch):
+    monkeypatch.setattr(batch, "BLOCK", 2)
+    log = _log(
+        spark,
+        (0, None, "Email", False, 1, 3, None, None, None),
+        (0, None, "Email", False, 0, 4, True, False, False),
+    )
+    expected, _ = _brute_force(golden, log)
+    assert Counter(tuple(r) for r in batch.answer_search_requests(golden, log).collect()) == expected
+
+
+def test_two_texts_in_order(spark):
+    terms = spark.createDataFrame([("%ab%b%",), ("%ab%ab%",), ("%b%ab%",)], "term string")
+    described = batch.described_terms(terms)
+    assert {r["shape"] for r in described.collect()} == {"then"}
+    values = spark.createDataFrame([("ab",), ("abb",), ("abab",), ("bab",), ("xaby",)], "v string")
+    found = batch.match_values(values, described, ["g2"]).join(described.select("term", "term_id"), "term_id")
+    assert {(r.term, r.v) for r in found.collect()} == {
+        ("%ab%b%", "abb"), ("%ab%b%", "abab"), ("%ab%ab%", "abab"), ("%b%ab%", "abab"), ("%b%ab%", "bab"),
+    }
