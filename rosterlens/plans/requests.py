@@ -4,17 +4,13 @@ Looping over requests would run one Spark job each and pass the request log
 through the driver.  Instead every request is normalised with column
 expressions, and the work is shared between requests as far as it goes:
 
-1. **Term matching without a cross join.**  Each distinct term names the
-   short literal pieces a matching value must contain (``index_keys``: a
-   prefix, an n-gram, or the characters of a leading class).  The distinct
-   values of account fields and profiles emit the same kinds of keys, the two
-   sides are equi-joined on (family, key), and only those candidates are tested.
-   Simple terms (exact, prefix, suffix, contains) use string functions and the
-   rest an anchored regex.  A term with no literal at all ("%", "_%") keys on a
-   constant, which is exactly the set of values it matches.  Matches are stored
-   and joined back to the rows that hold each value.  A directory with a stored
-   ``match_index`` answers terms from that instead; only terms too short for its
-   keys still look at all values.
+1. **Term matching by pairs of characters.**  Each distinct term names the first
+   and last two adjoining characters that a matching value must hold, its edges
+   included (``outer_pairs``).  Values are dealt into groups, each group meets the
+   terms once, and a term is tested only on values that hold both pairs.  A term
+   with no such pair ("%", "_%") is tested on every value.  A directory with a
+   stored ``match_index`` answers terms from that instead; only terms too short for
+   its keys still look at all values.
 2. **Results without flags or order.**  Branch, portal and term decide a result
    (``RESULT``).  Each of its rows has one *kind*: its deleted, authorised and
    superuser flags as one bit.  Requests with other flags accept other kinds of
@@ -31,7 +27,11 @@ expressions, and the work is shared between requests as far as it goes:
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,7 +39,7 @@ from pyspark.sql.window import Window
 
 from rosterlens.functions import patterns
 from rosterlens.functions.text import fold, non_blank
-from rosterlens.operators.match_index import PROFILE, account_values, grams, profile_values, term_candidates
+from rosterlens.operators.match_index import PROFILE, account_values, profile_values, term_candidates
 from rosterlens.operators.ordering import in_order, stored
 from rosterlens.plans.directory import PAGE_COLUMNS, resolved_profile
 from rosterlens.session import ship_package
@@ -225,29 +225,6 @@ def described_terms(terms: DataFrame) -> DataFrame:
     return stored(described.where(F.col("family") != F.lit("none")).withColumn("term_id", F.monotonically_increasing_id()))
 
 
-def _family_keys(value: Column, family: str) -> Column:
-    """Array of (family, key) structs a lower-cased value carries."""
-    n = int(family[1]) if family != "all" else 0
-    if family == "all":
-        keys = F.array(F.lit(""))
-    elif family.startswith("p"):
-        keys = F.when(F.length(value) >= n, F.array(F.substring(value, 1, n))).otherwise(
-            F.array().cast("array<string>")
-        )
-    else:
-        keys = grams(value, n)
-    return F.transform(keys, lambda k: F.struct(F.lit(family).alias("family"), k.alias("key")))
-
-
-def keyed_values(values: DataFrame, families: list[str]) -> DataFrame:
-    """Explode each lower-cased value ``v`` into the keys of the given families."""
-    arrays = [_family_keys(F.col("v"), f) for f in families]
-    all_keys = arrays[0] if len(arrays) == 1 else F.concat(*arrays)
-    return values.withColumn("k", F.explode(all_keys)).select(
-        "*", F.col("k.family").alias("family"), F.col("k.key").alias("key")
-    ).drop("k")
-
-
 # Simple term shapes use string functions (no per-row regex compilation);
 # CASE evaluates only the branch a row needs.  A regex is compiled for each row, so
 # only values that hold the term's start and longest pieces come to that.
@@ -269,17 +246,56 @@ FITS_SQL = (
 TEST = ["regex", "shape", "literal", "prefix", "pieces"]
 
 
-def match_values(values: DataFrame, terms: DataFrame, families: list[str]) -> DataFrame:
-    """Values joined to the terms whose key they carry, then regex-tested."""
-    if not families:
-        return values.limit(0).withColumn("term_id", F.lit(None).cast("long"))
-    keys = terms.select("term_id", *TEST, "family", F.explode("keys").alias("key"))
-    candidates = keyed_values(values, families).join(keys, ["family", "key"])
-    return candidates.where(F.expr(FITS_SQL)).drop("family", "key", *TEST)
+# Values are dealt into this many groups, and terms into groups of at most so many.
+VALUE_GROUPS = 512
+TERMS_TOGETHER = 20_000
+
+
+@lru_cache(maxsize=2)
+def _term_set(terms: tuple[tuple[int, str], ...]) -> patterns.TermSet:
+    """Kept between the groups that a Python worker is given."""
+    return patterns.TermSet(terms)
 
 
-def _tasks(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _matching(values: pa.Table, terms: pa.Table) -> pa.Table:
+    """The values that fit any of the terms, with the ids of those."""
+    known = _term_set(tuple(sorted(zip(terms["term_id"].to_pylist(), terms["term"].to_pylist()))))
+    texts = pa.chunked_array(values["v"].chunks, pa.string()).combine_chunks().dictionary_encode()
+    found = pa.array([known.matching(v) for v in texts.dictionary.to_pylist()], pa.list_(pa.int64())).take(texts.indices)
+    fits = pc.greater(pc.list_value_length(found), 0)
+    return values.drop_columns(["values_part", "terms_part"]).append_column("term_ids", found).filter(fits)
+
+
+def match_values(values: DataFrame, terms: DataFrame, families: list[str] | None = None) -> DataFrame:
+    """Each row of ``values`` with each term its lower-cased ``v`` fits, or only terms with keys of ``families``.
+
+    Every group of values meets every group of terms.  A term is tested only
+    on values that hold its outer pairs of characters.
+    """
+    if families is not None:
+        terms = terms.where(F.col("family").isin(families))
+    parts = -(-terms.count() // TERMS_TOGETHER)
+    if not parts:
+        return values.limit(0).withColumn("term_id", F.lit(None).cast("long"))
+    dealt = values.withColumns(
+        {
+            "values_part": F.pmod(F.xxhash64(*values.columns), F.lit(VALUE_GROUPS)).cast("int"),
+            "terms_part": F.explode(F.sequence(F.lit(0), F.lit(parts - 1))),
+        }
+    )
+    every = terms.select(
+        "term_id",
+        "term",
+        F.explode(F.sequence(F.lit(0), F.lit(VALUE_GROUPS - 1))).alias("values_part"),
+        F.pmod(F.xxhash64("term_id"), F.lit(parts)).cast("int").alias("terms_part"),
+    )
+    schema = T.StructType([*values.schema.fields, T.StructField("term_ids", T.ArrayType(T.LongType()))])
+    key = ["values_part", "terms_part"]
+    # Testing costs far more than reading, so all tasks get a share whatever the size of the values.
+    tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt, every = (df.repartition(tasks, *key).groupBy(*key) for df in (dealt, every))
+    found = dealt.cogroup(every).applyInArrow(_matching, schema)
+    return found.withColumn("term_id", F.explode("term_ids")).drop("term_ids")
 
 
 def directory_accounts(directory: Directory) -> DataFrame:
@@ -300,19 +316,13 @@ PROFILE_HIT = ["term_id", "user_id", "portal_id", "definition_id"]
 
 
 def scanned_hits(accounts: DataFrame, profiles: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Account and profile hits of ``terms``, found among all values.
-
-    Each distinct lower-cased value is tested once: names, locales, countries
-    and codes repeat across many users, and Spark compiles a per-row regex
-    for every candidate.  The (term, value) matches are stored and then joined
-    back to the rows holding each value.
-    """
-    # At most len(FAMILIES) rows: which key kinds the values must emit.
-    families = sorted(r.family for r in terms.select("family").distinct().collect())
-    # Testing costs far more than reading, so the values are dealt to all tasks whatever their size.
-    values = accounts.select("v").union(profiles.select("v")).distinct().repartition(_tasks(terms))
-    matches = stored(match_values(values, terms, families))
-    return accounts.join(matches, "v").select(*ACCOUNT_HIT), profiles.join(matches, "v").select(*PROFILE_HIT)
+    """Account and profile hits of ``terms``, found among all values."""
+    values = accounts.select(
+        "user_id", "is_superuser", F.lit(None).cast("int").alias("portal_id"), F.lit(None).cast("int").alias("definition_id"), "v"
+    ).unionByName(profiles.withColumn("is_superuser", F.lit(None).cast("boolean")))
+    matches = stored(match_values(values, terms).drop("v"))
+    of_profile = F.col("definition_id").isNotNull()
+    return matches.where(~of_profile).select(*ACCOUNT_HIT), matches.where(of_profile).select(*PROFILE_HIT)
 
 
 def indexed_hits(

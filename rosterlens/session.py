@@ -58,8 +58,8 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``rosterlens`` importable in Python workers (once per application).
 
-    Only the batch request job runs Python in tasks (a helper on distinct
-    search terms).  Where the package is not installed on the executors, it is
+    Only the batch request job runs Python in tasks (helpers that
+    read and test search terms).  Where the package is not installed on the executors, it is
     zipped on the driver and distributed with ``addPyFile``, as
     ``--py-files`` would.
     """

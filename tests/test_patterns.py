@@ -104,3 +104,19 @@ def test_like_and_regex_paths_agree(spark):
         assert by_like == by_regex, term
         assert by_regex == {v for v in values if re.fullmatch(
             patterns._python_regex(folded), v.lower(), re.S)}
+
+
+@settings(max_examples=300, deadline=None)
+@given(
+    st.lists(st.text(alphabet=ALPHABET, min_size=1, max_size=7), max_size=6),
+    st.text(alphabet=ALPHABET + "\n", max_size=8),
+)
+def test_term_set_finds_the_terms_a_value_fits(terms, value):
+    found = patterns.TermSet(enumerate(terms)).matching(value.lower())
+    assert sorted(found) == [i for i, term in enumerate(terms) if patterns.matches(term, value)]
+
+
+def test_long_values_are_read_once():
+    # Made-up text: the first part stands in it very often, the second never follows.
+    value = "ba" + "ab" * 100_000
+    assert patterns.TermSet([(1, "%ab%ab%ba%bb%"), (2, "%ba%ab%")]).matching(value) == [2]

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from rosterlens.functions import patterns
 from rosterlens.plans import requests as batch
 from rosterlens.plans.directory import get_users
 from rosterlens.sources import tables
@@ -135,3 +136,15 @@ def test_two_texts_in_order(spark):
     assert {(r.term, r.v) for r in found.collect()} == {
         ("%ab%b%", "abb"), ("%ab%b%", "abab"), ("%ab%ab%", "abab"), ("%b%ab%", "abab"), ("%b%ab%", "bab"),
     }
+
+
+def test_terms_in_several_groups_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(batch, "TERMS_TOGETHER", 2)
+    monkeypatch.setattr(batch, "VALUE_GROUPS", 3)
+    texts = ["ann", "%nn", "a%", "%n%a%", "_nn%", "[a-c]n%", "%"]
+    described = batch.described_terms(spark.createDataFrame([(t,) for t in texts], "term string"))
+    values = spark.createDataFrame([(1, "ann"), (2, "ann"), (3, "anna"), (4, "")], "id int, v string")
+    found = batch.match_values(values, described).join(described.select("term", "term_id"), "term_id")
+    assert Counter((r.id, r.term) for r in found.collect()) == Counter(
+        (i, t) for i, v in [(1, "ann"), (2, "ann"), (3, "anna"), (4, "")] for t in texts if patterns.matches(t, v)
+    )
