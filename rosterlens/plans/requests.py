@@ -4,13 +4,11 @@ Looping over requests would run one Spark job each and pass the request log
 through the driver.  Instead every request is normalised with column
 expressions, and the work is shared between requests as far as it goes:
 
-1. **Term matching by pairs of characters.**  Each distinct term names the first
-   and last two adjoining characters that a matching value must hold, its edges
-   included (``outer_pairs``).  Values are dealt into groups, each group meets the
-   terms once, and a term is tested only on values that hold both pairs.  A term
-   with no such pair ("%", "_%") is tested on every value.  A directory with a
-   stored ``match_index`` answers terms from that instead; only terms too short for
-   its keys still look at all values.
+1. **Blocks of users.**  All that a search looks at belongs to one user, so users
+   are dealt into blocks with their memberships and values, and each block answers
+   every result on its own (``user_blocks``).  Only counts and the rows that a
+   requested page can reach leave it.  A directory with a stored ``match_index``
+   takes the matches of longer terms from that instead.
 2. **Results without flags or order.**  Branch, portal and term decide a result
    (``RESULT``).  Each of its rows has one *kind*: its deleted, authorised and
    superuser flags as one bit.  Requests with other flags accept other kinds of
@@ -41,7 +39,9 @@ from rosterlens.functions import patterns
 from rosterlens.functions.text import fold, non_blank
 from rosterlens.operators.match_index import PROFILE, account_values, profile_values, term_candidates
 from rosterlens.operators.ordering import in_order, stored
+from rosterlens.plans import user_blocks
 from rosterlens.plans.directory import PAGE_COLUMNS, resolved_profile
+from rosterlens.plans.user_blocks import answer_in_blocks, fact
 from rosterlens.session import ship_package
 from rosterlens.sources.tables import Directory, distinct_requests
 
@@ -315,16 +315,6 @@ ACCOUNT_HIT = ["term_id", "user_id", "is_superuser"]
 PROFILE_HIT = ["term_id", "user_id", "portal_id", "definition_id"]
 
 
-def scanned_hits(accounts: DataFrame, profiles: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Account and profile hits of ``terms``, found among all values."""
-    values = accounts.select(
-        "user_id", "is_superuser", F.lit(None).cast("int").alias("portal_id"), F.lit(None).cast("int").alias("definition_id"), "v"
-    ).unionByName(profiles.withColumn("is_superuser", F.lit(None).cast("boolean")))
-    matches = stored(match_values(values, terms).drop("v"))
-    of_profile = F.col("definition_id").isNotNull()
-    return matches.where(~of_profile).select(*ACCOUNT_HIT), matches.where(of_profile).select(*PROFILE_HIT)
-
-
 def indexed_hits(
     index: DataFrame, accounts: DataFrame, profiles: DataFrame, terms: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
@@ -339,19 +329,14 @@ def indexed_hits(
     )
 
 
-def term_hits(directory: Directory, described: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Account hits (term_id, user_id, is_superuser) and profile hits (term_id, user_id, portal_id, definition_id).
-
-    A user whose values match a term several times may come several times.
-    """
-    accounts = directory_accounts(directory)
-    profiles = profile_values(resolved_profile(directory))
-    if directory.match_index is None:
-        return scanned_hits(accounts, profiles, described)
-    has_key = F.col("prefix").isNotNull() | (F.size("grams") > 0)
-    by_account, by_profile = scanned_hits(accounts, profiles, described.where(~has_key))
-    more = indexed_hits(directory.match_index, accounts, profiles, described.where(has_key))
-    return by_account.union(more[0]), by_profile.union(more[1])
+def hits_of_users(directory: Directory, pairs: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Account and profile hits of each (term_id, user_id) of ``pairs``."""
+    tests = pairs.join(terms.select("term_id", *TEST), "term_id")
+    fits = F.expr(FITS_SQL)
+    return (
+        tests.join(directory_accounts(directory), "user_id").where(fits).select(*ACCOUNT_HIT),
+        tests.join(profile_values(resolved_profile(directory)), "user_id").where(fits).select(*PROFILE_HIT),
+    )
 
 
 # ------------------------------------------------------------ result rows
@@ -393,61 +378,73 @@ def list_portal_rows(directory: Directory, results: DataFrame) -> DataFrame:
     return members.withColumn("kind", kind).select(*RESULT_ROW)
 
 
-def search_superuser_rows(directory, results, account_hits, profile_hits) -> DataFrame:
-    wanted = results.where(F.col("branch") == SEARCH_SUPER).select("result_id", "term_id", F.col("portal_id").alias("scope"))
-    by_account = account_hits.where(F.col("is_superuser")).join(wanted, "term_id")
-    by_profile = profile_hits.join(wanted, "term_id").where(F.col("scope").isNull() | (F.col("scope") == F.col("portal_id")))
-    found = by_account.select("result_id", "user_id").union(by_profile.select("result_id", "user_id")).distinct()
-    return _superuser_rows(found.join(_users(directory.users), "user_id"))
+def listing_rows(directory: Directory, results: DataFrame) -> DataFrame:
+    """All rows of every result without a term."""
+    return list_superuser_rows(directory, results).unionByName(list_portal_rows(directory, results))
 
 
-def search_portal_rows(directory, results, account_hits, profile_hits) -> DataFrame:
-    wanted = results.where(F.col("branch") == SEARCH_PORTAL).select(
-        "result_id", "term_id", F.col("portal_id").alias("member_portal")
-    )
-    # An account hit counts in every portal; so does a profile hit for portal -1.
-    hits = account_hits.select("term_id", "user_id", F.lit(None).cast("int").alias("scope")).union(
-        profile_hits.where(F.col("portal_id").isNotNull()).select("term_id", "user_id", "portal_id")
-    ).union(
-        profile_hits.where(F.col("portal_id").isNull()).select("term_id", "user_id", F.lit(-1))
-    )
-    in_scope = F.col("scope").isNull() | (F.col("scope") == F.col("member_portal")) | (F.col("member_portal") == -1)
-    members = _memberships(directory).distinct().join(_users(directory.users), "user_id")
-    # An account and its membership that disagree on "deleted" fit neither value of that flag.
-    deleted = F.when(F.col("is_deleted") == F.col("user_deleted"), F.col("is_deleted"))
-    return (
-        hits.join(members, "user_id")
-        .where(in_scope)
-        .join(wanted, ["term_id", "member_portal"])
-        .withColumn("kind", row_kind(deleted, F.col("authorised"), F.col("is_superuser")))
-        .select(*RESULT_ROW)
-        .distinct()
+def account_facts(users: DataFrame) -> DataFrame:
+    """Each user's flags and sort keys."""
+    keys = {"Email": fold("email"), "DisplayName": fold("display_name"), "UserName": fold("username")}
+    return fact(
+        users,
+        user_blocks.USER,
+        is_deleted=F.col("is_deleted"),
+        is_superuser=F.col("is_superuser"),
+        # The zone-less time itself: a conversion would depend on the session's time zone.
+        Modified=F.col("last_modified_on"),
+        **keys,
     )
 
 
-def search_hits(directory: Directory, results: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The results that have a term, with its id, and the account and profile hits of all terms."""
-    described = described_terms(results.where(F.col("term").isNotNull()).select("term").distinct())
-    searched = results.join(described.select("term", "term_id"), "term")
-    return searched, *term_hits(directory, described)
+def search_facts(directory: Directory, results: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accounts, memberships and matchable values, and the results with the ids of terms whose matches are known.
 
+    A stored match index answers the terms that have a run of three characters; its
+    other keys are so common that reading the values takes less.
+    """
+    flags = {"is_deleted": F.col("is_deleted"), "authorised": F.col("authorised")}
+    members = fact(_memberships(directory), user_blocks.MEMBER, portal_id=F.col("member_portal"), **flags)
+    by_account, by_profile = directory_accounts(directory), profile_values(resolved_profile(directory))
 
-def search_rows(directory: Directory, searched: DataFrame, account_hits: DataFrame, profile_hits: DataFrame) -> DataFrame:
-    """All rows of every result with a term, unordered."""
-    return search_superuser_rows(directory, searched, account_hits, profile_hits).unionByName(
-        search_portal_rows(directory, searched, account_hits, profile_hits)
-    )
+    def of_values(accounts, profiles, **found):
+        profiles = fact(profiles, user_blocks.PROFILE, portal_id=F.col("portal_id"), **found)
+        return fact(accounts, user_blocks.ACCOUNT, **found).union(profiles)
 
+    values = of_values(by_account, by_profile, v=F.col("v"))
+    if directory.match_index is None:
+        results = results.withColumn("term_id", F.lit(None).cast("long"))
+    else:
+        described = described_terms(results.where(F.col("term").isNotNull()).select("term").distinct())
+        indexed = described.where(F.size("grams") > 0)
+        results = results.join(indexed.select("term", "term_id"), "term", "left")
+        hits = indexed_hits(directory.match_index, by_account, by_profile, indexed)
+        values = values.union(of_values(*hits, term_id=F.col("term_id")))
+    return account_facts(directory.users).union(members).union(values), results
 
-def result_rows(directory: Directory, results: DataFrame) -> DataFrame:
-    """All rows of every result, unordered."""
-    listings = list_superuser_rows(directory, results).unionByName(list_portal_rows(directory, results))
-    return listings.unionByName(search_rows(directory, *search_hits(directory, results)))
 
+def result_parts(directory: Directory, results: DataFrame, asked: DataFrame | None = None, listings: bool = True) -> DataFrame:
+    """Every result's rows by kind, and those that the pages of ``asked`` can reach (see ``answer_in_blocks``).
 
-def view_totals(rows: DataFrame, views: DataFrame) -> DataFrame:
+    Without ``listings``, all ``results`` must have a term.
+    """
+    facts, results = search_facts(directory, results)
+    if listings:
+        listed = {c: F.col(c) for c in ("result_id", "is_deleted", "authorised")}
+        facts = facts.union(fact(listing_rows(directory, results), user_blocks.LISTED, **listed))
+    wanted = results.select("result_id", (F.col("branch") == SEARCH_SUPER).alias("of_superusers"), "portal_id", "term", "term_id")
+    if asked is None:
+        no_page = {"sort_key": "string", "ascending": "boolean", "accepts": "long", "reach": "long"}
+        wanted = wanted.withColumns({c: F.lit(None).cast(t) for c, t in no_page.items()})
+    else:
+        through = F.max((F.col("page_index") + 1) * F.col("page_size")).alias("reach")
+        wanted = wanted.join(asked.where(~F.col("empty_page")).groupBy(*VIEW).agg(through), "result_id", "left")
+    return answer_in_blocks(facts, wanted, directory.users.count())
+
+
+def view_totals(parts: DataFrame, views: DataFrame) -> DataFrame:
     """How many rows of its result each (result_id, accepts) of ``views`` takes; none where that is 0."""
-    kinds = rows.groupBy("result_id", "kind").agg(F.count(F.lit(1)).alias("n"))
+    kinds = parts.where(F.col("n").isNotNull()).groupBy("result_id", "kind").agg(F.sum("n").alias("n"))
     asked = views.select("result_id", "accepts").distinct()
     return asked.join(kinds, "result_id").where(_accepted()).groupBy("result_id", "accepts").agg(F.sum("n").alias("total_count"))
 
@@ -507,10 +504,13 @@ def row_order() -> list[Column]:
 
 
 def numbered_pages(directory: Directory, rows: DataFrame, pages: DataFrame) -> DataFrame:
-    """The rows on each of ``pages`` (VIEW, page_size, page_index) with their numbers in the view."""
+    """The rows on each of ``pages`` (VIEW, page_size, page_index) with their numbers in the view.
+
+    ``rows`` may lack rows of an ordered result that follow all its pages.
+    """
     users = directory.users.select("user_id", "username", "display_name", "email", "last_modified_on")
     orders = pages.select(*ORDERED).distinct()
-    keyed = _order_columns(rows.join(orders, "result_id").join(users, "user_id"))
+    keyed = _order_columns(rows.join(orders, ORDERED).join(users, "user_id"))
     placed = stored(
         in_order(keyed, row_order(), ORDERED)
         .select(*RESULT_ROW, *ORDERED[1:], "_pos")
@@ -540,32 +540,37 @@ def numbered_pages(directory: Directory, rows: DataFrame, pages: DataFrame) -> D
 
 def signed_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The distinct requests, each with its result's id, and the results."""
-    normalised = normalise_requests(distinct_requests(requests))
+    return with_results(normalise_requests(distinct_requests(requests)))
+
+
+def with_results(normalised: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Normalised requests, each with its result's id, and the results."""
     results = distinct_results(normalised)
     return _attach_result(normalised, results), results
 
 
-def page_keys(directory: Directory, asked: DataFrame, rows: DataFrame) -> DataFrame:
+def page_keys(directory: Directory, asked: DataFrame, parts: DataFrame) -> DataFrame:
     """The rows of every request's page, with the total but without their users' columns.
 
-    ``rows`` are all rows of the results that ``asked`` refers to.
+    ``parts`` are the counts and reachable rows of the results that ``asked`` refers to.
     """
-    rows = stored(rows)
+    parts = stored(parts)
     # Pages past the end need no order.
     wanted = stored(
         asked.where(~F.col("empty_page"))
-        .join(view_totals(rows, asked), ["result_id", "accepts"])
+        .join(view_totals(parts, asked), ["result_id", "accepts"])
         .where(F.col("page_index") * F.col("page_size") < F.col("total_count"))
         .select("request_id", *VIEW, "page_size", "page_index", "total_count")
     )
     pages = wanted.select(*VIEW, "page_size", "page_index").distinct()
+    rows = parts.where(F.col("user_id").isNotNull())
     return numbered_pages(directory, rows, pages).join(wanted, [*VIEW, "page_size", "page_index"])
 
 
 def answer_search_requests(directory: Directory, requests: DataFrame) -> DataFrame:
     """Every request's page: request_id, row_number, the nine page columns."""
     asked, results = signed_requests(requests)
-    rows = page_keys(directory, asked, result_rows(directory, results))
+    rows = page_keys(directory, asked, result_parts(directory, results, asked))
     return rows.join(directory.users.select(*OUT_USER), "user_id").select(
         "request_id",
         "row_number",
@@ -574,10 +579,13 @@ def answer_search_requests(directory: Directory, requests: DataFrame) -> DataFra
     )
 
 
+def request_totals(directory: Directory, asked: DataFrame, results: DataFrame, listings: bool = True) -> DataFrame:
+    """``asked`` with the total size of each request's result."""
+    totals = view_totals(result_parts(directory, results, listings=listings), asked)
+    total = F.coalesce("total_count", F.lit(0)).cast("long")
+    return asked.join(totals, ["result_id", "accepts"], "left").withColumn("total_count", total)
+
+
 def search_request_totals(directory: Directory, requests: DataFrame) -> DataFrame:
     """Every request's total result size, whatever page it asked for."""
-    asked, results = signed_requests(requests)
-    totals = view_totals(result_rows(directory, results), asked)
-    return asked.join(totals, ["result_id", "accepts"], "left").select(
-        "request_id", F.coalesce("total_count", F.lit(0)).cast("long").alias("total_count")
-    )
+    return request_totals(directory, *signed_requests(requests)).select("request_id", "total_count")
