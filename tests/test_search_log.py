@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from rosterlens.operators import profiles
-from rosterlens.plans import directory, search_log
+from rosterlens.plans import directory, requests, search_log
 from rosterlens.sources import extracts, tables
 
 AT = dt.datetime(2024, 1, 1)
@@ -77,3 +77,11 @@ def test_disclosures_equal_searches_with_and_without_hidden_properties(spark, go
     got = search_log.search_log_disclosures(golden, log).collect()
     assert {(r.request_id, r.user_id) for r in got} == want
     assert not [r for r in got if r.visible and not r.deleted]
+
+
+def test_reasons_are_looked_up_for_shown_users_alone(spark, golden):
+    terms = requests.described_terms(spark.createDataFrame([("%ann%",)], "term string"))
+    pairs = terms.selectExpr("term_id", "explode(array(3L, 7L)) AS user_id")
+    by_account, by_profile = requests.hits_of_users(golden, pairs, terms)
+    assert by_account.count() == 0
+    assert sorted((r.user_id, r.definition_id) for r in by_profile.collect()) == [(3, 1), (7, 5)]
