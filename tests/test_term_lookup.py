@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -13,6 +14,7 @@ from rosterlens.functions.term_lookup import TermLookup
 from rosterlens.plans import requests as batch
 from rosterlens.plans import user_blocks
 from rosterlens.sources import tables
+from rosterlens.streaming import jobs as streams
 
 
 @settings(max_examples=300, deadline=None)
@@ -47,3 +49,15 @@ def test_several_blocks_give_the_same_answers(spark, golden, monkeypatch):
     monkeypatch.setattr(user_blocks, "MOST_USERS", 3)
     monkeypatch.setattr(user_blocks, "RESULTS_TOGETHER", 2)
     assert sorted(map(tuple, batch.answer_search_requests(golden, log).collect())) == want and len(want) == 11
+
+
+def test_a_log_of_many_files_is_answered_in_one_batch(spark, golden, scratch_dir):
+    # Made-up requests, one file each.
+    _log(spark, [("a%", True, 0, 1)] * 70).repartition(70, "request_id").write.option("maxRecordsPerFile", 1).parquet(
+        f"{scratch_dir}/log/search_requests.parquet"
+    )
+    streams.stream_answer_search_requests(
+        spark, f"{scratch_dir}/log", golden, f"{scratch_dir}/answers", f"{scratch_dir}/answers-state"
+    ).awaitTermination()
+    assert [f for f in os.listdir(f"{scratch_dir}/answers") if f.startswith("batch_id=")] == ["batch_id=0"]
+    assert spark.read.parquet(f"{scratch_dir}/answers").count() == 70
