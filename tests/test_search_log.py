@@ -85,3 +85,11 @@ def test_reasons_are_looked_up_for_shown_users_alone(spark, golden):
     by_account, by_profile = requests.hits_of_users(golden, pairs, terms)
     assert by_account.count() == 0
     assert sorted((r.user_id, r.definition_id) for r in by_profile.collect()) == [(3, 1), (7, 5)]
+
+
+def test_totals_need_no_rows_of_users(spark, golden):
+    log = spark.createDataFrame(
+        [(1, AT, 9, 0, "%a%", "Email", True, 0, 4, None, None, None)], tables.SEARCH_REQUESTS_SCHEMA
+    )
+    parts = requests.result_parts(golden, requests.signed_requests(log)[1]).collect()
+    assert parts and all(r.user_id is None for r in parts)
