@@ -11,6 +11,7 @@ block.  Matches of values never leave their block.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -33,8 +34,9 @@ FOUND = (
     "result_id long, kind long, n long, sort_key string, ascending boolean, user_id long, is_deleted boolean, authorised boolean"
 )
 # Users of a block: at most about so many, and no fewer than this only to keep all tasks busy.
-MOST_USERS = 50_000
-LEAST_USERS = 4_000
+# Every block looks for every term and returns the first rows of every page, so few blocks do less in all.
+MOST_USERS = 80_000
+LEAST_USERS = 10_000
 RESULTS_TOGETHER = 100_000
 
 # Scopes of a match besides portals.
@@ -102,14 +104,13 @@ class _Block:
         self.term_ids = pc.fill_null(rows["term_id"], -1).to_numpy()
         self.texts = rows["v"].combine_chunks()
 
-    def matches(self, terms: dict[str, int | None]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-        """Owner and scope of each match of each term: found already, for terms with an id, or found here."""
+    def matches(self, terms: dict[str, int | None]) -> Iterator[tuple[str, np.ndarray]]:
+        """The values that fit each term, one term after the other: found already, for terms with an id, or found here."""
         known = np.argsort(self.term_ids, kind="stable")
         ids = self.term_ids[known]
-        found = {}
         for term, term_id in terms.items():
             if term_id is not None:
-                found[term] = known[np.searchsorted(ids, term_id) : np.searchsorted(ids, term_id, "right")]
+                yield term, known[np.searchsorted(ids, term_id) : np.searchsorted(ids, term_id, "right")]
         open_terms = tuple(sorted(t for t, term_id in terms.items() if term_id is None))
         if open_terms:
             distinct = pc.drop_null(pc.unique(self.texts))
@@ -117,9 +118,8 @@ class _Block:
             code = pc.fill_null(pc.index_in(self.texts, value_set=distinct), -1).to_numpy()
             order = np.argsort(code, kind="stable")
             starts = np.searchsorted(code[order], np.arange(len(distinct) + 1))
-            for term, places in _lookup(open_terms).find(distinct).items():
-                found[term] = order[_ranges(starts[places], starts[places + 1] - starts[places])]
-        return {term: (self.owner[rows], self.scope[rows]) for term, rows in found.items()}
+            for term, places in _lookup(open_terms).search(distinct):
+                yield term, order[_ranges(starts[places], starts[places + 1] - starts[places])]
 
     def rank(self, sort_key: str, ascending: bool) -> np.ndarray:
         """Each user's place in an order; nulls are first when ascending, last when descending, and ties go by id."""
@@ -135,29 +135,41 @@ class _Block:
             self.ranks[sort_key, ascending] = rank
         return self.ranks[sort_key, ascending]
 
-    def rows(self, result: dict, matches) -> tuple[np.ndarray, ...] | None:
-        """Owner, deleted and authorised flags of a result's rows, and the deleted flag that requests test."""
-        if result["term"] is None:
-            if result["result_id"] not in self.listed:
-                return None
-            return *self.listed[result["result_id"]], self.listed[result["result_id"]][1]
-        if result["term"] not in matches:
-            return None
-        owner, scope = matches[result["term"]]
-        portal = result["portal_id"]
-        if result["of_superusers"]:
-            # Account fields count for superusers only, profile values for everyone.
-            counts = np.where(scope == ANYWHERE, self.superuser[owner] == 1, True if portal is None else scope == portal)
-            owner = np.unique(owner[counts])
-            return owner, self.deleted[owner], np.ones_like(owner), self.deleted[owner]
-        if portal not in self.members:
+    def listed_rows(self, result: dict) -> tuple[np.ndarray, ...] | None:
+        """Owner, deleted and authorised flags of a listing's rows, and the deleted flag that requests test."""
+        if result["result_id"] not in self.listed:
             return None
-        fits = np.zeros(len(self.ids), bool)
-        fits[owner if portal == -1 else owner[(scope == ANYWHERE) | (scope == portal)]] = True
-        members = self.members[portal]
-        owner, deleted, authorised = members[:, fits[members[0]]]
-        # An account and its membership that disagree on "deleted" fit neither value of that flag.
-        return owner, deleted, authorised, np.where(deleted == self.deleted[owner], deleted, 2)
+        return *self.listed[result["result_id"]], self.listed[result["result_id"]][1]
+
+    def found_rows(self, results: list[dict], matches: np.ndarray) -> Iterator[tuple[np.ndarray, ...] | None]:
+        """The same for each result of one term, whose ``matches`` are given."""
+        owner, scope = self.owner[matches], self.scope[matches]
+        anywhere = scope == ANYWHERE
+        by_account, owner, scope = np.unique(owner[anywhere]), owner[~anywhere], scope[~anywhere]
+        for result in results:
+            portal = result["portal_id"]
+            if result["of_superusers"]:
+                # Account fields count for superusers only, profile values for everyone.
+                by_value = owner if portal is None else owner[scope == portal]
+                users = np.union1d(by_account[self.superuser[by_account] == 1], by_value)
+                yield users, self.deleted[users], np.ones_like(users), self.deleted[users]
+            elif portal not in self.members:
+                yield None
+            else:
+                members = self.members[portal]
+                by_value = owner if portal == -1 else owner[scope == portal]
+                if 20 * (len(by_account) + len(by_value)) < len(members[0]):
+                    # Memberships are sorted by user.
+                    users = np.union1d(by_account, by_value)
+                    first = np.searchsorted(members[0], users)
+                    rows = _ranges(first, np.searchsorted(members[0], users, "right") - first)
+                else:
+                    fits = np.zeros(len(self.ids), bool)
+                    fits[by_account] = fits[by_value] = True
+                    rows = np.flatnonzero(fits[members[0]])
+                users, deleted, authorised = members[:, rows]
+                # An account and its membership that disagree on "deleted" fit neither value of that flag.
+                yield users, deleted, authorised, np.where(deleted == self.deleted[users], deleted, 2)
 
 
 def _within_reach(rank: np.ndarray, kind: np.ndarray, views: list[tuple[int, int]]) -> np.ndarray:
@@ -173,6 +185,18 @@ def _within_reach(rank: np.ndarray, kind: np.ndarray, views: list[tuple[int, int
     return keep
 
 
+def _rows(block: _Block, results: Iterable[dict]) -> Iterator[tuple[int, tuple[np.ndarray, ...] | None]]:
+    """The rows of every result among the users of one block, by result id."""
+    searches = defaultdict(list)
+    for result in results:
+        if result["term"] is None:
+            yield result["result_id"], block.listed_rows(result)
+        else:
+            searches[result["term"]].append(result)
+    for term, matches in block.matches({term: same[0]["term_id"] for term, same in searches.items()}):
+        yield from zip([r["result_id"] for r in searches[term]], block.found_rows(searches[term], matches))
+
+
 def _answers(facts: pa.Table, asked: pa.Table) -> pa.Table:
     """Counts and reachable rows of every result among the users of one block."""
     block = _Block(facts)
@@ -181,10 +205,8 @@ def _answers(facts: pa.Table, asked: pa.Table) -> pa.Table:
         results[r["result_id"]] = r
         if r["reach"] is not None:
             orders[r["result_id"]][r["sort_key"], r["ascending"]].append((r["accepts"], r["reach"]))
-    matches = block.matches({r["term"]: r["term_id"] for r in results.values() if r["term"] is not None}) if results else {}
     counts, pages = [], []
-    for result_id, result in results.items():
-        rows = block.rows(result, matches)
+    for result_id, rows in _rows(block, results.values()) if results else ():
         if rows is None or not len(rows[0]):
             continue
         owner, deleted, authorised, tested = rows
@@ -225,21 +247,12 @@ def answer_in_blocks(facts: DataFrame, asked: DataFrame, users: int) -> DataFram
     spark = facts.sparkSession
     ship_package(spark)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = 1 + max(users // MOST_USERS, min(4 * tasks, users // LEAST_USERS))
+    blocks = 1 + max(users // MOST_USERS, min(tasks - 1, users // LEAST_USERS))
     parts = max(1, -(-asked.count() // RESULTS_TOGETHER))
-    key = ["block", "part"]
-    dealt = facts.withColumns(
-        {
-            "block": F.pmod(F.xxhash64("user_id"), F.lit(blocks)).cast("int"),
-            "part": F.explode(F.sequence(F.lit(0), F.lit(parts - 1))),
-        }
-    )
-    every = asked.withColumns(
-        {
-            "block": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))),
-            "part": F.pmod(F.xxhash64("result_id"), F.lit(parts)).cast("int"),
-        }
-    )
-    # Answering costs far more than reading, so all tasks get a share whatever the size of the facts.
-    dealt, every = (df.repartition(min(tasks, blocks * parts), *key).groupBy(*key) for df in (dealt, every))
+    block = F.pmod(F.xxhash64("user_id"), F.lit(blocks)).cast("int")
+    part = F.pmod(F.xxhash64("result_id"), F.lit(parts)).cast("int")
+    dealt = facts.withColumn("group", F.explode(F.sequence(block * parts, block * parts + parts - 1)))
+    every = asked.withColumn("group", F.explode(F.sequence(part, F.lit(blocks * parts - 1), F.lit(parts))))
+    # One task for each group: hashed, some tasks would get several large ones and others none.
+    dealt, every = (df.repartitionById(blocks * parts, "group").groupBy("group") for df in (dealt, every))
     return dealt.cogroup(every).applyInArrow(_answers, FOUND)

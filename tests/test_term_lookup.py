@@ -9,7 +9,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rosterlens.functions import patterns
+from rosterlens.functions import patterns, term_lookup
 from rosterlens.functions.term_lookup import TermLookup
 from rosterlens.plans import requests as batch
 from rosterlens.plans import user_blocks
@@ -61,3 +61,21 @@ def test_a_log_of_many_files_is_answered_in_one_batch(spark, golden, scratch_dir
     ).awaitTermination()
     assert [f for f in os.listdir(f"{scratch_dir}/answers") if f.startswith("batch_id=")] == ["batch_id=0"]
     assert spark.read.parquet(f"{scratch_dir}/answers").count() == 70
+
+
+def test_literal_terms_need_no_regex(monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a regex was used")
+
+    monkeypatch.setattr(term_lookup.pc, "match_substring_regex", refuse)
+    values = pa.array(["ann", "anna", "banana", "nab"])
+    found = TermLookup(["ann", "an%", "%na", "%ban%", "%na%na%", "%b%a%"]).find(values)
+    assert {t: sorted(places.tolist()) for t, places in found.items()} == {
+        "ann": [0], "an%": [0, 1], "%na": [1, 2], "%ban%": [2], "%na%na%": [2], "%b%a%": [2],
+    }
+
+
+def test_every_block_has_a_task_of_its_own(spark, golden, monkeypatch):
+    monkeypatch.setattr(user_blocks, "MOST_USERS", 1)
+    parts = batch.result_parts(golden, batch.signed_requests(_log(spark, [("%", True, 0, 9)]))[1])
+    assert parts.rdd.getNumPartitions() == golden.users.count() + 1
