@@ -93,3 +93,10 @@ def test_totals_need_no_rows_of_users(spark, golden):
     )
     parts = requests.result_parts(golden, requests.signed_requests(log)[1]).collect()
     assert parts and all(r.user_id is None for r in parts)
+
+
+def test_only_values_of_shown_users_are_resolved(spark, golden):
+    terms = requests.described_terms(spark.createDataFrame([("%ann%",)], "term string"))
+    pairs = terms.selectExpr("term_id", "7L AS user_id")
+    for hits in requests.hits_of_users(golden, pairs, terms):
+        assert "LeftSemi" in hits._jdf.queryExecution().optimizedPlan().toString()
