@@ -76,3 +76,16 @@ def test_keys_are_written_where_they_are_derived(golden):
     # The keys come from the last explode; the values are dealt out below it.
     assert "RepartitionByExpression" not in plan[: plan.index("Generate explode")]
     assert "Aggregate" not in plan[: plan.index("Generate explode")]
+
+
+def test_candidates_come_from_the_rarest_key(spark):
+    held = [(1, "com"), (2, "com"), (3, "com"), (2, "xyz")]
+    index = spark.createDataFrame(
+        [("email", u, None, None, "gram", k) for u, k in held],
+        "field string, user_id long, portal_id int, definition_id int, key_kind string, match_key string",
+    )
+    # No value has all keys of the second term.
+    terms = spark.createDataFrame([(1, None, ["com", "xyz"]), (2, "q", ["com"])], "term_id long, prefix string, grams array<string>")
+    keys = match_index.rarest_keys(index, terms)
+    assert list(map(tuple, keys.collect())) == [(1, 1, "gram", "xyz")]
+    assert list(map(tuple, match_index.term_candidates(index, keys).collect())) == [(1, "email", 2, None)]
